@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adrank.plans import models
+from adrank.plans import models, reports
+from adrank.operators.filters import latest_snapshot, recent_snapshots
 from adrank.sources.tables import read_table
 
 # Run parameters of the packaged jobs.
@@ -99,3 +100,98 @@ def top_products_cutoff_ties_job(
     """Advertisers whose top-k membership is decided by the tie-break."""
     views, _, active = _events(spark, tables_dir)
     return models.top_products_cutoff_ties(views, active, as_of, lookback_days, k)
+
+
+def _recs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "recommendations")
+
+
+def latest_recommendations_job(
+    spark: SparkSession, tables_dir: str, advertiser_id=EXAMPLE_ADVERTISER, model=EXAMPLE_MODEL
+) -> DataFrame:
+    """Serve one advertiser's newest recommendations for one model."""
+    return reports.latest_recommendations(_recs(spark, tables_dir), advertiser_id, model)
+
+
+def recommendation_history_job(
+    spark: SparkSession,
+    tables_dir: str,
+    advertiser_id=EXAMPLE_ADVERTISER,
+    lookback_days=REPORT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """One advertiser's recent recommendations from both models."""
+    return reports.recommendation_history(_recs(spark, tables_dir), advertiser_id, lookback_days)
+
+
+def model_overlap_job(
+    spark: SparkSession, tables_dir: str, lookback_days=REPORT_LOOKBACK_DAYS
+) -> DataFrame:
+    """Products both models recommend per recent date and advertiser."""
+    return reports.model_overlap(_recs(spark, tables_dir), lookback_days)
+
+
+def recommendation_stats_job(
+    spark: SparkSession, tables_dir: str, lookback_days=REPORT_LOOKBACK_DAYS
+) -> DataFrame:
+    """The one-row summary of the published table."""
+    return reports.recommendation_stats(_recs(spark, tables_dir), lookback_days)
+
+
+def latest_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole newest snapshot, all advertisers and models."""
+    return latest_snapshot(_recs(spark, tables_dir))
+
+
+def recent_snapshots_job(
+    spark: SparkSession, tables_dir: str, lookback_days=REPORT_LOOKBACK_DAYS
+) -> DataFrame:
+    """Every published row of the recent snapshot dates."""
+    return recent_snapshots(_recs(spark, tables_dir), lookback_days)
+
+
+def total_advertisers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct advertisers ever published."""
+    return reports.total_advertisers(_recs(spark, tables_dir))
+
+
+def available_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot dates with their row counts."""
+    return reports.available_dates(_recs(spark, tables_dir))
+
+
+def model_overlap_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similarity of the two models' product sets per date and advertiser."""
+    return reports.model_overlap_share(_recs(spark, tables_dir))
+
+
+def recommendation_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products entering and leaving between consecutive snapshots."""
+    return reports.recommendation_churn(_recs(spark, tables_dir))
+
+
+def recommendation_integrity_job(spark: SparkSession, tables_dir: str, k=TOP_K) -> DataFrame:
+    """Snapshot groups that break the published table's rules."""
+    return reports.recommendation_integrity(_recs(spark, tables_dir), k)
+
+
+def snapshot_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed advertisers served by each model per published date."""
+    active = read_table(spark, tables_dir, "advertiser_ids")
+    return reports.snapshot_coverage(_recs(spark, tables_dir), active)
+
+
+def product_recommendation_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how highly each product was recommended."""
+    return reports.product_recommendation_frequency(_recs(spark, tables_dir))
+
+
+def advertisers_missing_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed advertisers missing from the newest snapshot."""
+    active = read_table(spark, tables_dir, "advertiser_ids")
+    return reports.advertisers_missing_latest(_recs(spark, tables_dir), active)
+
+
+def publish_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What publishing the staged batch would remove, add and refuse, per date."""
+    batch = read_table(spark, tables_dir, "staged_recommendations")
+    return reports.publish_preview(batch, _recs(spark, tables_dir))
