@@ -15,8 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adrank.plans import models, reports
-from adrank.operators.filters import latest_snapshot, recent_snapshots
+from adrank import schemas
+from adrank.operators.aggregates import daily_ad_counts, daily_view_counts
+from adrank.operators.filters import active_only, latest_snapshot, recent_snapshots
+from adrank.plans import models, pipeline, publish, reports
+from adrank.plans.publish import import_published
+from adrank.session import new_work_dir
 from adrank.sources.tables import read_table
 
 # Run parameters of the packaged jobs.
@@ -195,3 +199,121 @@ def publish_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What publishing the staged batch would remove, add and refuse, per date."""
     batch = read_table(spark, tables_dir, "staged_recommendations")
     return reports.publish_preview(batch, _recs(spark, tables_dir))
+
+
+def _published_copy(spark: SparkSession, tables_dir: str, work: str) -> str:
+    """Lay the stored recommendations out as a date-partitioned table in ``work``."""
+    target = f"{work}/recommendations"
+    import_published(_recs(spark, tables_dir), target)
+    return target
+
+
+def daily_recommendations_job(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days=LOOKBACK_DAYS, k=TOP_K
+) -> DataFrame:
+    """Build and publish one day's snapshot; return it as published."""
+    views, ads, active = _events(spark, tables_dir)
+    work = new_work_dir(spark, "daily")
+    target = _published_copy(spark, tables_dir, work)
+    return pipeline.publish_daily(
+        spark, views, ads, active, target, f"{work}/staging", as_of, lookback_days, k
+    )
+
+
+def backfill_recommendations_job(
+    spark: SparkSession,
+    tables_dir: str,
+    start=BACKFILL_START,
+    end=BACKFILL_END,
+    lookback_days=LOOKBACK_DAYS,
+    k=TOP_K,
+) -> DataFrame:
+    """Publish one snapshot per run date of a range in one job; return the range as published."""
+    views, ads, active = _events(spark, tables_dir)
+    work = new_work_dir(spark, "backfill")
+    target = _published_copy(spark, tables_dir, work)
+    return pipeline.publish_backfill(
+        spark, views, ads, active, target, f"{work}/staging", start, end, lookback_days, k
+    )
+
+
+def catch_up_recommendations_job(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days=LOOKBACK_DAYS, k=TOP_K
+) -> DataFrame:
+    """Publish every date after the newest published one up to ``as_of``; return those rows."""
+    views, ads, active = _events(spark, tables_dir)
+    work = new_work_dir(spark, "catch-up")
+    target = _published_copy(spark, tables_dir, work)
+    return pipeline.publish_catch_up(
+        spark, views, ads, active, target, f"{work}/staging", as_of, lookback_days, k
+    )
+
+
+def publish_staged_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the staged batch into the published table; return the table afterwards.
+
+    Staged rows with a null date are written to a quarantine folder beside it.
+    """
+    work = new_work_dir(spark, "publish")
+    target = _published_copy(spark, tables_dir, work)
+    batch = read_table(spark, tables_dir, "staged_recommendations")
+    publish.publish_by_date(
+        spark, batch, target, f"{work}/staging", quarantine=f"{work}/quarantine"
+    )
+    return publish.read_published(spark, target)
+
+
+def store_best_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append this run's all-time winners for keys not stored yet; return the stored table.
+
+    Batch rows refused because their key exists are kept under the run's
+    staging folder.
+    """
+    views, ads, active = _events(spark, tables_dir)
+    work = new_work_dir(spark, "best-products")
+    target = f"{work}/best_products"
+    read_table(spark, tables_dir, "best_products").write.parquet(target)
+    batch = models.all_time_best_products(views, ads, active)
+    publish.append_new_keys(
+        spark, batch, target, f"{work}/staging", ["advertiser_id", "model"], schemas.BEST_PRODUCTS
+    )
+    return spark.read.schema(schemas.BEST_PRODUCTS).parquet(target)
+
+
+def daily_product_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the daily view-count table, partitioned by date, and return it."""
+    views = read_table(spark, tables_dir, "product_views")
+    target = f"{new_work_dir(spark, 'daily-views')}/daily_product_views"
+    publish.write_partitioned(daily_view_counts(views), target)
+    return spark.read.schema(schemas.DAILY_VIEWS).parquet(target).select(
+        *schemas.DAILY_VIEWS.fieldNames()
+    )
+
+
+def daily_ad_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the daily impression and click table, partitioned by date, and return it."""
+    ads = read_table(spark, tables_dir, "ads_views")
+    target = f"{new_work_dir(spark, 'daily-ads')}/daily_ad_counts"
+    counts = daily_ad_counts(ads)
+    publish.write_partitioned(counts, target)
+    return spark.read.schema(counts.schema).parquet(target).select(*counts.columns)
+
+
+def active_product_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the product views of listed advertisers as a table and return it."""
+    views, _, active = _events(spark, tables_dir)
+    target = f"{new_work_dir(spark, 'active-views')}/product_views"
+    publish.write_partitioned(active_only(views, active), target)
+    return spark.read.schema(schemas.PRODUCT_VIEWS).parquet(target).select(
+        *schemas.PRODUCT_VIEWS.fieldNames()
+    )
+
+
+def active_ad_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the ad events of listed advertisers as a table and return it."""
+    _, ads, active = _events(spark, tables_dir)
+    target = f"{new_work_dir(spark, 'active-ads')}/ads_views"
+    publish.write_partitioned(active_only(ads, active), target)
+    return spark.read.schema(schemas.ADS_VIEWS).parquet(target).select(
+        *schemas.ADS_VIEWS.fieldNames()
+    )
