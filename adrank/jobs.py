@@ -14,13 +14,15 @@ event span; pass other values to run for another day.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adrank import schemas
 from adrank.operators.aggregates import daily_ad_counts, daily_view_counts
 from adrank.operators.filters import active_only, latest_snapshot, recent_snapshots
-from adrank.plans import models, pipeline, publish, reports
+from adrank.plans import activity, models, pipeline, publish, quality, reports
 from adrank.plans.publish import import_published
 from adrank.session import new_work_dir
+from adrank.sources.json import read_json_lines, write_json_lines
 from adrank.sources.tables import read_table
 
 # Run parameters of the packaged jobs.
@@ -317,3 +319,74 @@ def active_ad_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.ADS_VIEWS).parquet(target).select(
         *schemas.ADS_VIEWS.fieldNames()
     )
+
+
+def quarantine_invalid_events_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Write event rows the models cannot use, with their reason, and return them.
+
+    The valid rows of both logs are written beside them for the models.
+    """
+    views, ads, active = _events(spark, tables_dir)
+    work = new_work_dir(spark, "quarantine")
+    classified = quality.classify_all(views, ads, active, as_of)
+    publish.write_partitioned(classified, f"{work}/classified", "reason")
+    stored = spark.read.parquet(f"{work}/classified")
+    stored.where(F.col("reason").isNull()).drop("reason").write.partitionBy("source").parquet(
+        f"{work}/valid"
+    )
+    return stored.where(F.col("reason").isNotNull()).select(
+        "source", "advertiser_id", "product_id", "type", "date", "reason"
+    )
+
+
+def event_quality_summary_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Rows per source and validation outcome."""
+    views, ads, active = _events(spark, tables_dir)
+    return quality.event_quality_summary(views, ads, active, as_of)
+
+
+def inactive_advertiser_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event volume of advertiser ids not on the active list."""
+    views, ads, active = _events(spark, tables_dir)
+    return quality.inactive_advertiser_events(views, ads, active)
+
+
+def advertiser_daily_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each active advertiser's daily views, impressions, clicks and CTR."""
+    views, ads, active = _events(spark, tables_dir)
+    return activity.advertiser_daily_activity(views, ads, active)
+
+
+def product_engagement_job(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days=LOOKBACK_DAYS
+) -> DataFrame:
+    """Windowed views, impressions, clicks and CTR per active product."""
+    views, ads, active = _events(spark, tables_dir)
+    return activity.product_engagement(views, ads, active, as_of, lookback_days)
+
+
+def advertiser_window_summary_job(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days=LOOKBACK_DAYS
+) -> DataFrame:
+    """Windowed views, products viewed, ad traffic and CTR per active advertiser."""
+    views, ads, active = _events(spark, tables_dir)
+    return activity.advertiser_window_summary(views, ads, active, as_of, lookback_days)
+
+
+def recommendation_followup_job(spark: SparkSession, tables_dir: str, follow_days=7) -> DataFrame:
+    """Traffic each recommended product received in the days after its recommendation."""
+    views, ads, _ = _events(spark, tables_dir)
+    return activity.recommendation_followup(_recs(spark, tables_dir), views, ads, follow_days)
+
+
+def recommendations_json_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the newest snapshot as JSON lines and return the records read back."""
+    feed = reports.recommendations_json_feed(_recs(spark, tables_dir))
+    target = f"{new_work_dir(spark, 'feed')}/latest"
+    write_json_lines(feed, target)
+    record = F.col("record")
+    return read_json_lines(spark, target).select(
+        F.get_json_object(record, "$.advertiser_id").alias("advertiser_id"),
+        F.get_json_object(record, "$.model").alias("model"),
+        record,
+    )

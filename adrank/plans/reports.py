@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adrank.functions.columns import format_day
 from adrank.operators.filters import latest_snapshot, newest_date, recent_snapshots
 from adrank.schemas import MODEL_CTR, MODEL_VIEWS
+from adrank.sources.json import json_record
 
 PUBLISHED_MODELS = [MODEL_VIEWS, MODEL_CTR]
 
@@ -327,3 +328,29 @@ def publish_preview(batch: DataFrame, recs: DataFrame) -> DataFrame:
         F.when(null_date, F.lit(0)).otherwise(F.col("_n")).cast("bigint").alias("added"),
         F.when(null_date, F.col("_n")).otherwise(F.lit(0)).cast("bigint").alias("refused"),
     )
+
+
+def recommendations_json_feed(recs: DataFrame) -> DataFrame:
+    """The newest snapshot as one JSON record per advertiser and model.
+
+    Each record holds the advertiser, the model, the snapshot date and its
+    ``{product_id, ranking}`` entries sorted by ranking then product id;
+    repeated rows are kept and nulls are written as JSON null. The list of
+    one advertiser and model is one snapshot's rows, bounded by the ranking
+    cut of the job that published it.
+    """
+    newest = latest_snapshot(recs)
+    grouped = newest.groupBy("advertiser_id", "model").agg(
+        F.first("date").alias("date"),
+        F.sort_array(F.collect_list(F.struct("ranking", "product_id"))).alias("_entries"),
+    )
+    entries = F.transform(
+        "_entries", lambda e: F.struct(e["product_id"].alias("product_id"), e["ranking"].alias("ranking"))
+    )
+    record = json_record(
+        F.col("advertiser_id"),
+        F.col("model"),
+        format_day("date").alias("date"),
+        entries.alias("recommendations"),
+    )
+    return grouped.select("advertiser_id", "model", record.alias("record"))
