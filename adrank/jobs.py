@@ -22,6 +22,7 @@ from adrank.operators.filters import active_only, latest_snapshot, recent_snapsh
 from adrank.plans import activity, models, pipeline, publish, quality, reports
 from adrank.plans.publish import import_published
 from adrank.session import new_work_dir
+from adrank.sources.csv import read_csv, write_csv
 from adrank.sources.json import read_json_lines, write_json_lines
 from adrank.sources.tables import read_table
 
@@ -390,3 +391,10 @@ def recommendations_json_feed_job(spark: SparkSession, tables_dir: str) -> DataF
         F.get_json_object(record, "$.model").alias("model"),
         record,
     )
+
+
+def csv_export_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the published table as headed CSV, replacing the folder, and read it back."""
+    target = f"{new_work_dir(spark, 'csv-export')}/recommendations"
+    write_csv(_recs(spark, tables_dir), target)
+    return read_csv(spark, target, schemas.RECOMMENDATIONS)
