@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from adrank import schemas
 from adrank.operators.aggregates import daily_ad_counts, daily_view_counts
 from adrank.operators.filters import active_only, latest_snapshot, recent_snapshots
-from adrank.plans import activity, models, pipeline, publish, quality, reports
+from adrank.plans import activity, approx, models, pipeline, propensity, publish, quality, reports
 from adrank.plans.publish import import_published
 from adrank.session import new_work_dir
 from adrank.sources.csv import read_csv, write_csv
@@ -398,3 +398,49 @@ def csv_export_recommendations_job(spark: SparkSession, tables_dir: str) -> Data
     target = f"{new_work_dir(spark, 'csv-export')}/recommendations"
     write_csv(_recs(spark, tables_dir), target)
     return read_csv(spark, target, schemas.RECOMMENDATIONS)
+
+
+def approx_distinct_products_viewed_job(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days=LOOKBACK_DAYS
+) -> DataFrame:
+    """Estimated distinct products viewed per active advertiser in the window."""
+    views, _, active = _events(spark, tables_dir)
+    return approx.approx_distinct_products_viewed(views, active, as_of, lookback_days)
+
+
+def approx_daily_active_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active products viewed per date."""
+    views, _, active = _events(spark, tables_dir)
+    return approx.approx_daily_active_products(views, active)
+
+
+def approx_view_count_quantiles_job(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days=LOOKBACK_DAYS
+) -> DataFrame:
+    """Approximate percentiles of per-product windowed views per active advertiser."""
+    views, _, active = _events(spark, tables_dir)
+    return approx.approx_view_count_quantiles(views, active, as_of, lookback_days)
+
+
+def approx_top_products_job(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days=LOOKBACK_DAYS, k=TOP_K
+) -> DataFrame:
+    """Most viewed products per active advertiser from a frequent-items sketch."""
+    views, _, active = _events(spark, tables_dir)
+    return approx.approx_top_products(views, active, as_of, lookback_days, k)
+
+
+def sampled_ctr_estimate_job(
+    spark: SparkSession, tables_dir: str, fraction=0.1, seed=17
+) -> DataFrame:
+    """Each active advertiser's CTR estimated from a sample of ad events."""
+    _, ads, active = _events(spark, tables_dir)
+    return approx.sampled_ctr_estimate(ads, active, fraction, seed)
+
+
+def learned_click_propensity_job(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days=LOOKBACK_DAYS, k=TOP_K
+) -> DataFrame:
+    """Products ranked by a learned click model, with its held-out AUC."""
+    _, ads, active = _events(spark, tables_dir)
+    return propensity.learned_click_propensity(ads, active, as_of, lookback_days, k=k)
