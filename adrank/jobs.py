@@ -25,6 +25,9 @@ from adrank.session import new_work_dir
 from adrank.sources.csv import read_csv, write_csv
 from adrank.sources.json import read_json_lines, write_json_lines
 from adrank.sources.tables import read_table
+from adrank.streaming import counts as stream_counts
+from adrank.streaming import topk, validation, watermark
+from adrank.streaming.common import event_stream, run_until_caught_up
 
 # Run parameters of the packaged jobs.
 AS_OF = "2026-04-30"  # run date of the nightly job
@@ -444,3 +447,110 @@ def learned_click_propensity_job(
     """Products ranked by a learned click model, with its held-out AUC."""
     _, ads, active = _events(spark, tables_dir)
     return propensity.learned_click_propensity(ads, active, as_of, lookback_days, k=k)
+
+
+def _view_stream(spark: SparkSession, tables_dir: str):
+    return event_stream(spark, tables_dir, schemas.PRODUCT_VIEWS, file_glob="product_views.parquet")
+
+
+def _ads_stream(spark: SparkSession, tables_dir: str):
+    return event_stream(spark, tables_dir, schemas.ADS_VIEWS, file_glob="ads_views.parquet")
+
+
+def streaming_daily_view_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the view log into the daily view-count table; return it once caught up."""
+    work = new_work_dir(spark, "stream-daily-views")
+    active = read_table(spark, tables_dir, "advertiser_ids")
+    counts = stream_counts.active_daily_views(_view_stream(spark, tables_dir), active)
+    target = f"{work}/daily_views"
+    run_until_caught_up(
+        stream_counts.start_daily_counts(
+            spark, counts, target, f"{work}/checkpoint", f"{work}/staging"
+        )
+    )
+    return spark.read.parquet(target).select("advertiser_id", "product_id", "date", "views")
+
+
+def streaming_daily_ad_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the ad log into the daily impression and click table; return it once caught up."""
+    work = new_work_dir(spark, "stream-daily-ads")
+    active = read_table(spark, tables_dir, "advertiser_ids")
+    counts = stream_counts.active_daily_ad_counts(_ads_stream(spark, tables_dir), active)
+    target = f"{work}/daily_ad_counts"
+    run_until_caught_up(
+        stream_counts.start_daily_counts(
+            spark, counts, target, f"{work}/checkpoint", f"{work}/staging"
+        )
+    )
+    return spark.read.parquet(target).select(
+        "advertiser_id", "product_id", "date", "impressions", "clicks"
+    )
+
+
+def streaming_top_products_job(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days=LOOKBACK_DAYS, k=TOP_K
+) -> DataFrame:
+    """Keep the top products by views current from the view stream; return the final ranking."""
+    work = new_work_dir(spark, "stream-top-products")
+    active = read_table(spark, tables_dir, "advertiser_ids")
+    run_until_caught_up(
+        topk.start_streaming_top_products(
+            spark, _view_stream(spark, tables_dir), active, work, as_of, lookback_days, k
+        )
+    )
+    return spark.read.parquet(f"{work}/top_products")
+
+
+def streaming_top_ctr_job(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days=LOOKBACK_DAYS, k=TOP_K
+) -> DataFrame:
+    """Keep the top products by CTR current from the ad stream; return the final ranking."""
+    work = new_work_dir(spark, "stream-top-ctr")
+    active = read_table(spark, tables_dir, "advertiser_ids")
+    run_until_caught_up(
+        topk.start_streaming_top_ctr(
+            spark, _ads_stream(spark, tables_dir), active, work, as_of, lookback_days, k
+        )
+    )
+    return spark.read.parquet(f"{work}/top_ctr")
+
+
+def streaming_event_quarantine_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Validate the ad stream into quarantine and clean tables; return the quarantine."""
+    work = new_work_dir(spark, "stream-quarantine")
+    active = read_table(spark, tables_dir, "advertiser_ids")
+    run_until_caught_up(
+        validation.start_event_quarantine(spark, _ads_stream(spark, tables_dir), active, work, as_of)
+    )
+    return spark.read.parquet(f"{work}/quarantine").select(
+        "advertiser_id", "product_id", "type", "date", "reason"
+    )
+
+
+def streaming_active_events_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the active advertisers' views from the stream to a clean table; return it."""
+    work = new_work_dir(spark, "stream-active-views")
+    active = read_table(spark, tables_dir, "advertiser_ids")
+    target = f"{work}/product_views"
+    run_until_caught_up(
+        validation.start_active_events_sink(
+            spark, _view_stream(spark, tables_dir), active, target, f"{work}/checkpoint"
+        )
+    )
+    return spark.read.parquet(target).select("advertiser_id", "product_id", "date")
+
+
+def streaming_late_events_watermark_job(
+    spark: SparkSession, tables_dir: str, allowed_lateness_days=3
+) -> DataFrame:
+    """Count daily views from the stream, closing days after a lateness allowance."""
+    work = new_work_dir(spark, "stream-watermark")
+    active = read_table(spark, tables_dir, "advertiser_ids")
+    target = f"{work}/closed_daily_views"
+    run_until_caught_up(
+        watermark.start_closed_daily_views(
+            _view_stream(spark, tables_dir), active, target, f"{work}/checkpoint",
+            allowed_lateness_days,
+        )
+    )
+    return spark.read.parquet(target).select("advertiser_id", "product_id", "date", "views")

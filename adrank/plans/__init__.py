@@ -6,6 +6,7 @@ import os
 from string import Template
 
 _HERE = os.path.dirname(__file__)
+_FOLDERS = [_HERE, os.path.join(os.path.dirname(_HERE), "streaming")]
 
 
 def reference_sql(name: str, **params) -> str:
@@ -14,5 +15,9 @@ def reference_sql(name: str, **params) -> str:
     The statements read the tables as views under their own names and serve
     as independent checks of the Spark plans.
     """
-    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as handle:
-        return Template(handle.read()).substitute({k: str(v) for k, v in params.items()})
+    for folder in _FOLDERS:
+        path = os.path.join(folder, f"{name}.sql")
+        if os.path.exists(path):
+            with open(path, encoding="utf-8") as handle:
+                return Template(handle.read()).substitute({k: str(v) for k, v in params.items()})
+    raise FileNotFoundError(f"no reference statement named {name}")

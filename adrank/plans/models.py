@@ -56,6 +56,32 @@ def ctr_scores(counts: DataFrame) -> DataFrame:
     )
 
 
+def rank_by_views(counts: DataFrame, k: int, run_date) -> DataFrame:
+    """Top ``k`` products per advertiser from ``(advertiser_id, product_id, product_views)``."""
+    ranked = top_k_within(counts, ["advertiser_id"], "product_views", "product_id", k)
+    return ranked.select(
+        "advertiser_id",
+        "product_id",
+        "product_views",
+        F.col("ranking").cast("int").alias("ranking"),
+        F.lit(date_value(run_date)).alias("date"),
+    )
+
+
+def rank_by_ctr(counts: DataFrame, k: int, run_date) -> DataFrame:
+    """Top ``k`` products per advertiser by CTR from per-product impressions and clicks."""
+    ranked = top_k_within(ctr_scores(counts), ["advertiser_id"], "ctr", "product_id", k)
+    return ranked.select(
+        "advertiser_id",
+        "product_id",
+        "impressions",
+        "clicks",
+        "ctr",
+        F.col("ranking").cast("int").alias("ranking"),
+        F.lit(date_value(run_date)).alias("date"),
+    )
+
+
 def top_products(
     views: DataFrame,
     active: DataFrame,
@@ -69,15 +95,7 @@ def top_products(
     ``run_date`` (default ``as_of``) is only the date stamped on the rows.
     """
     counts = window_view_counts(views, active, as_of, lookback_days)
-    ranked = top_k_within(counts, ["advertiser_id"], "product_views", "product_id", k)
-    stamp = date_value(run_date if run_date is not None else as_of)
-    return ranked.select(
-        "advertiser_id",
-        "product_id",
-        "product_views",
-        F.col("ranking").cast("int").alias("ranking"),
-        F.lit(stamp).alias("date"),
-    )
+    return rank_by_views(counts, k, run_date if run_date is not None else as_of)
 
 
 def top_ctr(
@@ -90,18 +108,7 @@ def top_ctr(
 ) -> DataFrame:
     """Each active advertiser's ``k`` products of highest CTR in the window."""
     windowed = trailing_window(active_products(ads, active), as_of, lookback_days)
-    scored = ctr_scores(ad_counts(windowed))
-    ranked = top_k_within(scored, ["advertiser_id"], "ctr", "product_id", k)
-    stamp = date_value(run_date if run_date is not None else as_of)
-    return ranked.select(
-        "advertiser_id",
-        "product_id",
-        "impressions",
-        "clicks",
-        "ctr",
-        F.col("ranking").cast("int").alias("ranking"),
-        F.lit(stamp).alias("date"),
-    )
+    return rank_by_ctr(ad_counts(windowed), k, run_date if run_date is not None else as_of)
 
 
 def all_time_view_counts(views: DataFrame, active: DataFrame) -> DataFrame:
