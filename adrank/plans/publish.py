@@ -124,6 +124,7 @@ def append_new_keys(
     change once the new rows land. The check and the append are two steps;
     run one writer per table.
     """
+    columns = schema.fieldNames()
     staged = stage(spark, batch, f"{staging}/batch", schema)
     bad = staged.groupBy(*keys).count().where(
         (F.col("count") > 1) | F.greatest(*[F.col(k).isNull() for k in keys])
@@ -136,7 +137,8 @@ def append_new_keys(
         f"{staging}/refused"
     )
     refused = spark.read.schema(schema).parquet(f"{staging}/refused")
-    staged.join(refused.select(*keys), keys, "left_anti").write.mode("append").parquet(target)
+    new_rows = staged.join(refused.select(*keys), keys, "left_anti").select(*columns)
+    new_rows.write.mode("append").parquet(target)
     return refused
 
 
