@@ -116,7 +116,9 @@ def recommendation_followup(
         ),
         [*PRODUCT_KEY, "date"],
     )
-    spread = daily.withColumn(
+    # Gathering each product's daily rows first lets the copies be summed in
+    # the task that made them.
+    spread = daily.repartition(*PRODUCT_KEY).withColumn(
         "rec_date",
         F.explode(F.sequence(F.date_sub("date", follow_days), F.date_sub("date", 1))),
     )
