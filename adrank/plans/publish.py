@@ -45,6 +45,20 @@ def import_published(df: DataFrame, path: str) -> None:
     write_partitioned(df.select(*schemas.RECOMMENDATIONS.fieldNames()), path)
 
 
+def replace_dates(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The table after replacing every non-null date of ``batch``, as one DataFrame.
+
+    Stored rows of other dates (null dates included) stay, batch rows with a
+    date are added, nothing is de-duplicated. The dates to drop are one row
+    per batch date, so the anti join broadcasts them.
+    """
+    columns = stored.columns
+    dated = batch.where(F.col("date").isNotNull()).select(*columns)
+    dates = dated.select("date").distinct()
+    kept = stored.join(dates, "date", "left_anti").select(*columns)
+    return kept.unionByName(dated)
+
+
 @dataclass
 class PublishReport:
     """What a publish did: the dates it replaced and the rows it refused."""

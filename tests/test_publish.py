@@ -145,3 +145,15 @@ def test_refresh_daily_counts_equals_full_rebuild(spark, data_dir, scratch):
     assert once == twice
     full = daily_view_counts(views.where(F.col("date") <= F.lit(dt.date(2026, 4, 30))))
     assert once == collect_sorted(full)
+
+
+def test_replace_dates_matches_file_publish(spark, recs, scratch):
+    batch = spark.createDataFrame(
+        [(day("2023-05-24"), "C", "p1", 1, "top_ctr"), (None, "C", "p2", 2, "top_ctr")],
+        schemas.RECOMMENDATIONS,
+    )
+    merged = publish.replace_dates(recs, batch)
+    target = f"{scratch}/recs"
+    publish.import_published(recs, target)
+    publish.publish_by_date(spark, batch, target, f"{scratch}/s")
+    assert collect_sorted(merged) == collect_sorted(publish.read_published(spark, target))
