@@ -8,16 +8,32 @@ from pyspark.sql import functions as F
 from adrank.functions.columns import window_bounds
 
 
-def active_only(events: DataFrame, active: DataFrame) -> DataFrame:
+# Largest active list, in bytes of id text, that is broadcast to every task.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def active_list_size(active: DataFrame) -> int:
+    """Bytes of id text in the active list: one small aggregate over a small table."""
+    total = active.agg(F.sum(F.length("advertiser_id") + 8).alias("bytes")).first()["bytes"]
+    return int(total or 0)
+
+
+def active_only(
+    events: DataFrame, active: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
     """Keep rows whose ``advertiser_id`` equals a listed id exactly.
 
     A semi join never repeats a row, so an id listed twice counts once, and a
     null id never matches. The list grows with the number of advertisers, not
-    with the events; Spark broadcasts it when its measured size is under
-    ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffled join
-    (split by adaptive skew handling) when it is not.
+    with the events: when its measured size is within ``broadcast_limit_bytes``
+    it is broadcast and the filter runs inside each scan task with no
+    shuffle; beyond that the join is shuffled by advertiser and adaptive
+    execution splits the partition of a hot advertiser.
     """
-    return events.join(active.select("advertiser_id"), "advertiser_id", "left_semi")
+    ids = active.select("advertiser_id")
+    if active_list_size(ids) <= broadcast_limit_bytes:
+        ids = F.broadcast(ids)
+    return events.join(ids, "advertiser_id", "left_semi")
 
 
 def known_product(events: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.columns import date_value, is_type
+from adrank.operators.filters import BROADCAST_LIMIT_BYTES, active_list_size
 from adrank.schemas import CLICK, IMPRESSION
 
 VIEWS_SOURCE = "product_views"
@@ -21,9 +22,11 @@ def _listed_flag(events: DataFrame, active: DataFrame) -> DataFrame:
     """Add ``_listed``: whether the advertiser id equals a listed id exactly.
 
     A left join to the de-duplicated list keeps every event once; the list
-    is one row per advertiser and is broadcast when its measured size allows.
+    is broadcast when its measured size is within the broadcast limit.
     """
     listed = active.select("advertiser_id").distinct().withColumn("_listed", F.lit(True))
+    if active_list_size(active) <= BROADCAST_LIMIT_BYTES:
+        listed = F.broadcast(listed)
     return events.join(listed, "advertiser_id", "left").withColumn(
         "_listed", F.coalesce(F.col("_listed"), F.lit(False))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.columns import format_day
-from adrank.operators.filters import latest_snapshot, newest_date, recent_snapshots
+from adrank.operators.filters import active_only, latest_snapshot, newest_date, recent_snapshots
 from adrank.schemas import MODEL_CTR, MODEL_VIEWS
 from adrank.sources.json import json_record
 
@@ -253,8 +253,9 @@ def snapshot_coverage(recs: DataFrame, active: DataFrame) -> DataFrame:
     """Per published date: listed advertisers, those served by each model, and those missing."""
     listed = active.select("advertiser_id").distinct()
     served = (
-        recs.where(F.col("date").isNotNull() & F.col("model").isin(PUBLISHED_MODELS))
-        .join(listed, "advertiser_id", "left_semi")
+        active_only(
+            recs.where(F.col("date").isNotNull() & F.col("model").isin(PUBLISHED_MODELS)), listed
+        )
         .groupBy("date", "advertiser_id")
         .agg(
             F.max(F.col("model") == F.lit(MODEL_VIEWS)).alias("_v"),
