@@ -326,20 +326,22 @@ def active_ad_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_events_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    """Write event rows the models cannot use, with their reason, and return them.
+    """Classify every event row once and return the rows set aside, with their reason.
 
-    The valid rows of both logs are written beside them for the models.
+    The classified rows are written in one pass, partitioned by outcome and
+    source: the ``outcome=valid`` partitions are the clean input of the
+    models, every other outcome is the quarantine.
     """
     views, ads, active = _events(spark, tables_dir)
-    work = new_work_dir(spark, "quarantine")
-    classified = quality.classify_all(views, ads, active, as_of)
-    publish.write_partitioned(classified, f"{work}/classified", "reason")
-    stored = spark.read.parquet(f"{work}/classified")
-    stored.where(F.col("reason").isNull()).drop("reason").write.partitionBy("source").parquet(
-        f"{work}/valid"
+    target = f"{new_work_dir(spark, 'quarantine')}/classified"
+    classified = quality.classify_all(views, ads, active, as_of).withColumn(
+        "outcome", F.coalesce(F.col("reason"), F.lit(quality.VALID))
     )
-    return stored.where(F.col("reason").isNotNull()).select(
-        "source", "advertiser_id", "product_id", "type", "date", "reason"
+    classified.write.partitionBy("outcome", "source").parquet(target)
+    return (
+        spark.read.parquet(target)
+        .where(F.col("outcome") != F.lit(quality.VALID))
+        .select("source", "advertiser_id", "product_id", "type", "date", "reason")
     )
 
 

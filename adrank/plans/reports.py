@@ -149,67 +149,45 @@ def model_overlap_share(recs: DataFrame) -> DataFrame:
 def recommendation_churn(recs: DataFrame) -> DataFrame:
     """Products entering and leaving each advertiser's list between consecutive snapshots.
 
-    For each advertiser, model and snapshot date with an earlier snapshot,
-    the previous snapshot's products are moved forward to the next date and
-    compared by grouping, with no join of product pairs. A null advertiser id
-    forms its own group; a null product id is not a product.
+    Snapshots of each advertiser and model are numbered by date; a product
+    is kept at snapshot ``i`` when it also appears at ``i - 1``. Counting
+    products and kept products per snapshot then gives ``entered = n(i) -
+    kept(i)`` and ``exited = n(i - 1) - kept(i)``, with no join of product
+    sets. Everything after the first shuffle stays partitioned by
+    advertiser and model, whose snapshots are bounded by the ranking cut. A
+    null advertiser id forms its own group; a null product id is not a
+    product, but its rows still make a snapshot date.
     """
     group = ["advertiser_id", "model"]
-    rows = recs.where(F.col("date").isNotNull() & F.col("model").isin(PUBLISHED_MODELS))
-    dates = rows.select(*group, "date").distinct()
-    order = Window.partitionBy(*group).orderBy("date")
-    steps = dates.select(
-        *group,
-        "date",
-        F.lag("date").over(order).alias("previous_date"),
-        F.lead("date").over(order).alias("next_date"),
-    ).alias("st")
-    products = (
-        rows.where(F.col("product_id").isNotNull())
+    rows = (
+        recs.where(F.col("date").isNotNull() & F.col("model").isin(PUBLISHED_MODELS))
         .select(*group, "date", "product_id")
         .distinct()
-        .alias("pr")
-    )
-    same_snapshot = (
-        F.col("pr.advertiser_id").eqNullSafe(F.col("st.advertiser_id"))
-        & (F.col("pr.model") == F.col("st.model"))
-        & (F.col("pr.date") == F.col("st.date"))
     )
-    placed = products.join(steps, same_snapshot, "inner")
-    current = placed.where(F.col("st.previous_date").isNotNull()).select(
-        "pr.advertiser_id", "pr.model", F.col("st.date").alias("date"), "pr.product_id",
-        F.lit(True).alias("_cur"), F.lit(False).alias("_prev"),
+    numbered = rows.withColumn(
+        "_i", F.dense_rank().over(Window.partitionBy(*group).orderBy("date"))
     )
-    previous = placed.where(F.col("st.next_date").isNotNull()).select(
-        "pr.advertiser_id", "pr.model", F.col("st.next_date").alias("date"), "pr.product_id",
-        F.lit(False).alias("_cur"), F.lit(True).alias("_prev"),
+    by_product = Window.partitionBy(*group, "product_id").orderBy("_i")
+    flagged = numbered.withColumn(
+        "_kept",
+        F.col("product_id").isNotNull() & (F.lag("_i").over(by_product) == F.col("_i") - 1),
     )
-    flags = (
-        current.unionByName(previous)
-        .groupBy(*group, "date", "product_id")
-        .agg(F.max("_cur").alias("_cur"), F.max("_prev").alias("_prev"))
-    )
-    counts = flags.groupBy(*group, "date").agg(
-        F.count_if(F.col("_cur") & ~F.col("_prev")).alias("entered"),
-        F.count_if(~F.col("_cur") & F.col("_prev")).alias("exited"),
-        F.count_if(F.col("_cur") & F.col("_prev")).alias("kept"),
-    ).alias("ct")
-    same_step = (
-        F.col("st.advertiser_id").eqNullSafe(F.col("ct.advertiser_id"))
-        & (F.col("st.model") == F.col("ct.model"))
-        & (F.col("st.date") == F.col("ct.date"))
+    per_snapshot = flagged.groupBy(*group, "_i").agg(
+        F.max("date").alias("date"),
+        F.count("product_id").alias("_n"),
+        F.count_if("_kept").alias("kept"),
     )
+    order = Window.partitionBy(*group).orderBy("_i")
     return (
-        steps.where(F.col("st.previous_date").isNotNull())
-        .join(counts, same_step, "left")
-        .select(
-            "st.advertiser_id",
-            "st.model",
-            "st.date",
-            "st.previous_date",
-            *[F.coalesce(F.col(f"ct.{c}"), F.lit(0)).cast("bigint").alias(c)
-              for c in ("entered", "exited", "kept")],
+        per_snapshot.select(
+            *group,
+            "date",
+            F.lag("date").over(order).alias("previous_date"),
+            (F.col("_n") - F.col("kept")).alias("entered"),
+            (F.lag("_n").over(order) - F.col("kept")).alias("exited"),
+            "kept",
         )
+        .where(F.col("previous_date").isNotNull())
     )
 
 
@@ -220,13 +198,18 @@ def recommendation_integrity(recs: DataFrame, k: int = 20) -> DataFrame:
     rankings that are not exactly 1..m, more than ``k`` rows.
     """
     group = ["date", "advertiser_id", "model"]
-    copies = recs.groupBy(*group, "product_id", "ranking").agg(F.count(F.lit(1)).alias("_n"))
-    stats = copies.groupBy(*group).agg(
+    # One shuffle by snapshot group; the three aggregates below refine it in place.
+    rows = recs.repartition(*group)
+    copies = rows.groupBy(*group, "product_id", "ranking").agg(F.count(F.lit(1)).alias("_n"))
+    per_rank = copies.groupBy(*group, "ranking").agg(
+        F.sum("_n").alias("_n"), F.max("_n").alias("_max_copies")
+    )
+    stats = per_rank.groupBy(*group).agg(
         F.sum("_n").cast("bigint").alias("row_count"),
-        F.max("_n").alias("_max_copies"),
+        F.max("_max_copies").alias("_max_copies"),
         F.min("ranking").alias("_min_rank"),
         F.max("ranking").alias("_max_rank"),
-        F.count_distinct("ranking").alias("_ranks"),
+        F.count("ranking").alias("_ranks"),
         F.sum(F.when(F.col("ranking").isNull(), F.col("_n")).otherwise(0)).alias("_null_ranks"),
     )
     m = F.col("row_count")
