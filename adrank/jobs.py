@@ -556,3 +556,8 @@ def streaming_late_events_watermark_job(
         )
     )
     return spark.read.parquet(target).select("advertiser_id", "product_id", "date", "views")
+
+
+def snapshot_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per snapshot date, advertiser and model label."""
+    return reports.snapshot_sizes(_recs(spark, tables_dir))

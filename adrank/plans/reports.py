@@ -338,3 +338,16 @@ def recommendations_json_feed(recs: DataFrame) -> DataFrame:
         entries.alias("recommendations"),
     )
     return grouped.select("advertiser_id", "model", record.alias("record"))
+
+
+def snapshot_sizes(recs: DataFrame) -> DataFrame:
+    """Rows stored per snapshot date, advertiser and model label, repeats counted.
+
+    The sizes a serving layer returns for each lookup; a healthy snapshot
+    holds at most the ranking cut per advertiser and model.
+    """
+    return (
+        recs.where(F.col("date").isNotNull())
+        .groupBy("date", "advertiser_id", "model")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
