@@ -119,11 +119,15 @@ def recommendation_stats(recs: DataFrame, lookback_days: int = 7) -> DataFrame:
 def model_overlap_share(recs: DataFrame) -> DataFrame:
     """Similarity of the two models' product sets per date and advertiser.
 
-    Repeated rows count once; other labels are ignored. ``jaccard`` is the
-    shared count over the union's size.
+    Repeated rows count once; other labels are ignored, and a null product
+    id is not a product. ``jaccard`` is the shared count over the union's size.
     """
     flags = (
-        recs.where(F.col("date").isNotNull() & F.col("model").isin(PUBLISHED_MODELS))
+        recs.where(
+            F.col("date").isNotNull()
+            & F.col("model").isin(PUBLISHED_MODELS)
+            & F.col("product_id").isNotNull()
+        )
         .groupBy("date", "advertiser_id", "product_id")
         .agg(
             F.max(F.col("model") == F.lit(MODEL_VIEWS)).alias("_v"),

@@ -134,3 +134,21 @@ def test_json_feed_is_sorted_and_keeps_nulls(spark):
             {"product_id": "b", "ranking": 2},
         ],
     }
+
+
+def test_json_feed_round_trips_the_newest_snapshot(spark, data_dir):
+    from adrank.operators.filters import latest_snapshot
+    from adrank.sources.tables import read_table
+
+    table = read_table(spark, f"{data_dir}/odd", "recommendations")
+    records = [json.loads(r.record) for r in reports.recommendations_json_feed(table).collect()]
+    from_feed = sorted(
+        ((rec["date"], rec["advertiser_id"], e["product_id"], e["ranking"], rec["model"])
+         for rec in records for e in rec["recommendations"]), key=str)
+    newest = sorted(
+        ((r.date.isoformat(), r.advertiser_id, r.product_id, r.ranking, r.model)
+         for r in latest_snapshot(table).collect()), key=str)
+    assert from_feed == newest
+    for rec in records:
+        keys = [(e["ranking"] is None, e["ranking"] or 0, e["product_id"] or "") for e in rec["recommendations"]]
+        assert keys == sorted(keys, key=lambda k: (not k[0], k[1], k[2]))
