@@ -9,7 +9,7 @@ _HERE = os.path.dirname(__file__)
 _FOLDERS = [_HERE, os.path.join(os.path.dirname(_HERE), "streaming")]
 
 
-def reference_sql(name: str, **params) -> str:
+def expected_sql(name: str, **params) -> str:
     """The DuckDB statement of what plan ``name`` returns, with parameters filled in.
 
     The statements read the tables as views under their own names and serve
@@ -20,4 +20,4 @@ def reference_sql(name: str, **params) -> str:
         if os.path.exists(path):
             with open(path, encoding="utf-8") as handle:
                 return Template(handle.read()).substitute({k: str(v) for k, v in params.items()})
-    raise FileNotFoundError(f"no reference statement named {name}")
+    raise FileNotFoundError(f"no expected-result statement named {name}")
