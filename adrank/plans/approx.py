@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from adrank.functions.columns import click_through_rate, count_type, date_value
 from adrank.operators.aggregates import counted_ad_events
 from adrank.operators.filters import known_product_day, trailing_window
-from adrank.operators.ranking import top_k_within
 from adrank.plans.models import active_products, window_view_counts
 from adrank.schemas import CLICK, IMPRESSION
 
@@ -88,32 +87,34 @@ def approx_top_products(
     One pass over the windowed views keeps at most ``max_items_tracked``
     counters per advertiser and task, whatever the catalog size; counts are
     exact while an advertiser has fewer distinct products than that, and
-    estimates beyond. The sketch reports every tracked item, so that ties at
-    the cut are broken by the smaller product id rather than by the sketch.
+    estimates beyond. The sketch reports every tracked item; they are sorted
+    inside the advertiser's row by estimated count, ties to the smaller
+    product id, and only the first ``k`` become rows.
     """
     if k > max_items_tracked:
         raise ValueError("k must not exceed max_items_tracked")
     rows = trailing_window(active_products(views, active), as_of, lookback_days)
     tracked = int(max_items_tracked)
     sketch = F.expr(f"approx_top_k(product_id, {tracked}, {tracked})")
-    items = (
+
+    def before(a, b):
+        by_count = F.when(a["count"] > b["count"], -1).when(a["count"] < b["count"], 1)
+        by_item = F.when(a["item"] < b["item"], -1).when(a["item"] > b["item"], 1).otherwise(0)
+        return F.coalesce(by_count, by_item)
+
+    best = F.slice(F.array_sort(F.col("_top"), before), 1, int(k))
+    return (
         rows.groupBy("advertiser_id")
         .agg(sketch.alias("_top"))
-        .select("advertiser_id", F.explode("_top").alias("_e"))
+        .select("advertiser_id", F.posexplode(best).alias("_pos", "_e"))
         .select(
             "advertiser_id",
             F.col("_e.item").cast("string").alias("product_id"),
             F.col("_e.count").cast("bigint").alias("estimated_views"),
+            (F.col("_pos") + 1).cast("int").alias("ranking"),
+            F.lit(date_value(as_of)).alias("date"),
         )
     )
-    ranked = top_k_within(items, ["advertiser_id"], "estimated_views", "product_id", k)
-    return ranked.select(
-        "advertiser_id",
-        "product_id",
-        "estimated_views",
-        F.col("ranking").cast("int").alias("ranking"),
-        F.lit(date_value(as_of)).alias("date"),
-    )
 
 
 def sampled_ctr_estimate(

@@ -13,13 +13,28 @@ from pyspark.sql import SparkSession
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024) -> int:
+    """A starting shuffle partition count for an input of ``input_bytes``.
+
+    Adaptive execution coalesces small partitions at run time, so the start
+    only needs to be large enough that no partition of the largest shuffle
+    exceeds ``target_bytes``; it is never below 200.
+    """
+    return max(200, -(-int(input_bytes) // int(target_bytes)))
+
+
 def build_session(
     app_name: str = "adrank",
     master: str | None = None,
