@@ -25,14 +25,19 @@ DEFAULT_CONF = {
 }
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024) -> int:
-    """A starting shuffle partition count for an input of ``input_bytes``.
-
-    Adaptive execution coalesces small partitions at run time, so the start
-    only needs to be large enough that no partition of the largest shuffle
-    exceeds ``target_bytes``; it is never below 200.
+def shuffle_partitions_for(
+    shuffle_bytes: int, total_cores: int, target_bytes: int = 256 * 1024 * 1024
+) -> int:
+    """A starting shuffle partition count for a shuffle of about ``shuffle_bytes``.
+
+    The largest shuffle of the jobs moves partial aggregates (one row per
+    product and key per task), far less than the raw input. Start with
+    enough partitions that none exceeds ``target_bytes`` and every core has
+    work, capped at 50,000 to keep shuffle bookkeeping small; adaptive
+    execution merges small partitions at run time.
     """
-    return max(200, -(-int(input_bytes) // int(target_bytes)))
+    needed = -(-int(shuffle_bytes) // int(target_bytes))
+    return int(min(50_000, max(2 * int(total_cores), needed, 200)))
 
 
 def build_session(
