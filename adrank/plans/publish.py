@@ -68,12 +68,13 @@ class PublishReport:
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str, schema) -> DataFrame:
-    """Write ``df`` once to a staging folder of this run and read it back.
+    """Write ``df`` once to a new staging folder of this run and read it back.
 
     Later steps read the staged rows instead of recomputing the plan, and a
-    failed step can be retried from them.
+    failed step can be retried from them. The folder must not exist yet:
+    staging never replaces anything.
     """
-    df.select(*schema.fieldNames()).write.mode("overwrite").parquet(path)
+    df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -117,7 +118,7 @@ def _read_or_create(spark: SparkSession, path: str, schema) -> DataFrame:
         stored.limit(0).collect()
         return stored
     except AnalysisException:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
         return spark.read.schema(schema).parquet(path)
 
 
@@ -147,7 +148,7 @@ def append_new_keys(
         raise ValueError(f"batch has null or repeated keys {keys}")
     stored = _read_or_create(spark, target, schema)
     stored_keys = stored.select(*keys)
-    staged.join(stored_keys, keys, "left_semi").write.mode("overwrite").parquet(
+    staged.join(stored_keys, keys, "left_semi").write.mode("errorifexists").parquet(
         f"{staging}/refused"
     )
     refused = spark.read.schema(schema).parquet(f"{staging}/refused")

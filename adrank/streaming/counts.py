@@ -11,6 +11,8 @@ RocksDB state store for large key counts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +50,9 @@ def upsert_batches(spark: SparkSession, target: str, staging: str, after=None):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.sparkSession, batch, target, f"{staging}/batch={batch_id}", DAILY_KEY)
+        # A replayed batch stages into a folder of its own attempt.
+        attempt = f"{staging}/batch={batch_id}/{uuid.uuid4().hex}"
+        upsert_by_key(batch.sparkSession, batch, target, attempt, DAILY_KEY)
         if after is not None:
             after(batch_id)
 
@@ -69,7 +73,7 @@ def start_daily_counts(
         spark.read.parquet(target).limit(0).collect()
     except AnalysisException:
         empty = spark.createDataFrame([], counts.schema)
-        empty.write.mode("overwrite").partitionBy("date").parquet(target)
+        empty.write.mode("errorifexists").partitionBy("date").parquet(target)
     return start(
         counts, checkpoint, upsert_batches(spark, target, staging, after), "update", available_now
     )
