@@ -47,9 +47,13 @@ def click_examples(ads: DataFrame, active: DataFrame) -> DataFrame:
 
 
 def train_click_model(
-    examples: DataFrame, num_features: int = 1 << 18, reg_param: float = 0.01, max_iter: int = 30
+    examples: DataFrame, num_features: int = 1 << 18, reg_param: float = 0.01, max_iter: int = 10
 ) -> PipelineModel:
-    """Fit the hashed-feature logistic regression on labelled examples."""
+    """Fit the hashed-feature logistic regression on labelled examples.
+
+    Few iterations act as early stopping: on the event logs the held-out AUC
+    peaks near ten iterations and falls as the fit chases per-product noise.
+    """
     hasher = FeatureHasher(
         inputCols=FEATURES, outputCol="features", numFeatures=num_features,
         categoricalCols=FEATURES,
