@@ -561,3 +561,9 @@ def streaming_late_events_watermark_job(
 def snapshot_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per snapshot date, advertiser and model label."""
     return reports.snapshot_sizes(_recs(spark, tables_dir))
+
+
+def model_followup_summary_job(spark: SparkSession, tables_dir: str, follow_days=7) -> DataFrame:
+    """Follow-up traffic of the recommendations per model and ranking position."""
+    views, ads, _ = _events(spark, tables_dir)
+    return activity.model_followup_summary(_recs(spark, tables_dir), views, ads, follow_days)

@@ -89,23 +89,16 @@ def advertiser_window_summary(
     )
 
 
-def recommendation_followup(
-    recs: DataFrame, views: DataFrame, ads: DataFrame, follow_days: int = 7
+def _followed_recommendations(
+    recs: DataFrame, views: DataFrame, ads: DataFrame, follow_days: int
 ) -> DataFrame:
-    """Views, impressions and clicks each recommended product got in the days after.
-
-    An event dated ``t`` counts for a recommendation dated ``d`` when
-    ``d < t <= d + follow_days``. Events are counted per product and day,
-    limited to recommended products, then each daily count is copied to the
-    ``follow_days`` recommendation dates it can follow and joined on the full
-    key: a bounded fan-out, not a range join.
-    """
+    """Distinct recommendations with their best ranking and follow-up traffic."""
     if follow_days < 1:
         raise ValueError("follow_days must be at least 1")
     recommended = (
         recs.where(F.col("date").isNotNull() & F.col("model").isin("top_products", "top_ctr"))
-        .select("date", *PRODUCT_KEY, "model")
-        .distinct()
+        .groupBy("date", *PRODUCT_KEY, "model")
+        .agg(F.min("ranking").alias("best_ranking"))
     )
     products = recommended.select(*PRODUCT_KEY).distinct()
     daily = _summed(
@@ -132,7 +125,45 @@ def recommendation_followup(
         "date",
         *PRODUCT_KEY,
         "model",
+        "best_ranking",
         F.coalesce("_v", F.lit(0)).cast("bigint").alias("views"),
         F.coalesce("_i", F.lit(0)).cast("bigint").alias("impressions"),
         F.coalesce("_c", F.lit(0)).cast("bigint").alias("clicks"),
     )
+
+
+def recommendation_followup(
+    recs: DataFrame, views: DataFrame, ads: DataFrame, follow_days: int = 7
+) -> DataFrame:
+    """Views, impressions and clicks each recommended product got in the days after.
+
+    An event dated ``t`` counts for a recommendation dated ``d`` when
+    ``d < t <= d + follow_days``. Events are counted per product and day,
+    limited to recommended products, then each daily count is copied to the
+    ``follow_days`` recommendation dates it can follow and joined on the full
+    key: a bounded fan-out, not a range join. No active-list filter applies.
+    """
+    return _followed_recommendations(recs, views, ads, follow_days).drop("best_ranking")
+
+
+def model_followup_summary(
+    recs: DataFrame, views: DataFrame, ads: DataFrame, follow_days: int = 7
+) -> DataFrame:
+    """Follow-up traffic per model and ranking position.
+
+    Each distinct published recommendation counts once, at its best
+    (smallest) ranking, with the traffic it was followed by; summing per
+    model and ranking compares the two models by the views and clicks their
+    recommendations received, and shows how traffic falls with rank.
+    """
+    return (
+        _followed_recommendations(recs, views, ads, follow_days)
+        .groupBy("model", F.col("best_ranking").alias("ranking"))
+        .agg(
+            F.count(F.lit(1)).alias("recommendations"),
+            F.sum("views").cast("bigint").alias("views"),
+            F.sum("impressions").cast("bigint").alias("impressions"),
+            F.sum("clicks").cast("bigint").alias("clicks"),
+        )
+        .withColumn("ctr", click_through_rate("clicks", "impressions"))
+    )

@@ -96,3 +96,33 @@ def test_all_time_winners_equal_rank_one(spark, data_dir):
     wide = models.top_products(views, active, "2030-01-01", 365 * 20, 1)
     best = models.best_product_by_views(views, active)
     assert collect_sorted(wide.select("advertiser_id", "product_id", "product_views")) == collect_sorted(best)
+
+
+def test_hot_advertiser_and_shuffled_active_list(spark):
+    """A third of the rows on one advertiser, with the list joined without broadcast."""
+    import datetime as dt
+
+    from adrank import schemas
+    from adrank.operators.aggregates import view_counts
+    from adrank.operators.filters import active_only
+
+    # Made-up views: advertiser H holds a third of all rows.
+    rows = []
+    for i in range(3000):
+        rows.append(("H", f"p{i % 97:03d}", AS_OF - dt.timedelta(days=i % 40)))
+        rows.append((f"A{i % 50:02d}", f"p{i % 13:03d}", AS_OF - dt.timedelta(days=i % 35)))
+        rows.append((f"Z{i % 7}", "p000", AS_OF))
+    views = spark.createDataFrame(rows, schemas.PRODUCT_VIEWS).repartition(16)
+    active = spark.createDataFrame([("H",)] + [(f"A{i:02d}",) for i in range(50)], schemas.ADVERTISER_IDS)
+    shuffled = active_only(views, active, broadcast_limit_bytes=0)
+    broadcast = active_only(views, active)
+    assert collect_sorted(view_counts(shuffled)) == collect_sorted(view_counts(broadcast))
+    ranked = models.top_products(views, active, AS_OF, 30, 20)
+    hot = [r for r in ranked.collect() if r.advertiser_id == "H"]
+    assert [r.ranking for r in hot] == list(range(1, 21))
+    expected = collect_sorted(
+        view_counts(active_only(views, active).where(F.col("date") >= F.lit(AS_OF - dt.timedelta(days=30))))
+        .where("advertiser_id = 'H'")
+    )
+    top = sorted(expected, key=lambda r: (-r[2], r[1]))[:20]
+    assert [(r.product_id, r.product_views) for r in hot] == [(r[1], r[2]) for r in top]
