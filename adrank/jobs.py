@@ -24,10 +24,10 @@ from adrank.plans.publish import import_published
 from adrank.session import new_work_dir
 from adrank.sources.csv import read_csv, write_csv
 from adrank.sources.json import read_json_lines, write_json_lines
-from adrank.sources.tables import read_table
+from adrank.sources.tables import read_table, table_path
 from adrank.streaming import counts as stream_counts
 from adrank.streaming import topk, validation, watermark
-from adrank.streaming.common import event_stream, run_until_caught_up
+from adrank.streaming.common import run_until_caught_up, table_stream
 
 # Run parameters of the packaged jobs.
 AS_OF = "2026-04-30"  # run date of the nightly job
@@ -452,11 +452,11 @@ def learned_click_propensity_job(
 
 
 def _view_stream(spark: SparkSession, tables_dir: str):
-    return event_stream(spark, tables_dir, schemas.PRODUCT_VIEWS, file_glob="product_views.parquet")
+    return table_stream(spark, table_path(tables_dir, "product_views"), schemas.PRODUCT_VIEWS)
 
 
 def _ads_stream(spark: SparkSession, tables_dir: str):
-    return event_stream(spark, tables_dir, schemas.ADS_VIEWS, file_glob="ads_views.parquet")
+    return table_stream(spark, table_path(tables_dir, "ads_views"), schemas.ADS_VIEWS)
 
 
 def streaming_daily_view_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -158,9 +158,10 @@ def recommendation_churn(recs: DataFrame) -> DataFrame:
     products and kept products per snapshot then gives ``entered = n(i) -
     kept(i)`` and ``exited = n(i - 1) - kept(i)``, with no join of product
     sets. Everything after the first shuffle stays partitioned by
-    advertiser and model, whose snapshots are bounded by the ranking cut. A
-    null advertiser id forms its own group; a null product id is not a
-    product, but its rows still make a snapshot date.
+    advertiser and model: one task holds an advertiser's published lists,
+    at most the ranking cut per date, never its events. A null advertiser
+    id forms its own group; a null product id is not a product, but its
+    rows still make a snapshot date.
     """
     group = ["advertiser_id", "model"]
     rows = (
@@ -202,9 +203,9 @@ def recommendation_integrity(recs: DataFrame, k: int = 20) -> DataFrame:
     rankings that are not exactly 1..m, more than ``k`` rows.
     """
     group = ["date", "advertiser_id", "model"]
-    # One shuffle by snapshot group; the three aggregates below refine it in place.
-    rows = recs.repartition(*group)
-    copies = rows.groupBy(*group, "product_id", "ranking").agg(F.count(F.lit(1)).alias("_n"))
+    # Three aggregates, each combined partially before its shuffle, so one
+    # oversized group is counted down inside every task before it moves.
+    copies = recs.groupBy(*group, "product_id", "ranking").agg(F.count(F.lit(1)).alias("_n"))
     per_rank = copies.groupBy(*group, "ranking").agg(
         F.sum("_n").alias("_n"), F.max("_n").alias("_max_copies")
     )

@@ -74,3 +74,23 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy("batch_id")
         .parquet(path)
     )
+
+
+def table_stream(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream a Parquet table stored either as a folder of files or as one file.
+
+    A folder is streamed as it is; a single file is streamed from its parent
+    folder with a file-name filter, since a file stream needs a folder.
+    """
+    trimmed = path.rstrip("/")
+    name = trimmed.rsplit("/", 1)[-1]
+    files = spark.read.schema(schema).parquet(trimmed).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
+        parent = trimmed.rsplit("/", 1)[0] if "/" in trimmed else "."
+        return event_stream(spark, parent, schema, name, max_files_per_trigger)
+    return event_stream(spark, trimmed, schema, None, max_files_per_trigger)

@@ -130,3 +130,17 @@ def test_watermark_closes_days_and_drops_late_rows(spark, scratch):
         ("A", "q", day("2026-04-02"), 1),
         ("A", "q", day("2026-04-09"), 1),
     ]
+
+
+def test_table_stream_reads_a_file_or_a_folder(spark, data_dir, scratch):
+    from adrank.streaming.common import table_stream
+
+    views, _, _ = _tables(spark, data_dir)
+    folder = f"{scratch}/product_views.parquet"
+    _land_in_pieces(views, folder, 3)
+    for path in (f"{data_dir}/sf0.001/product_views.parquet", folder):
+        stream = table_stream(spark, path, schemas.PRODUCT_VIEWS)
+        name = f"t{abs(hash(path))}"
+        query = stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+        run_until_caught_up(query)
+        assert spark.table(name).count() == views.count()
