@@ -45,6 +45,30 @@ def window_ad_counts(
     return ad_counts(windowed).where((F.col("impressions") + F.col("clicks")) >= 1)
 
 
+def window_view_counts_from_daily(
+    daily_views: DataFrame, active: DataFrame, as_of, lookback_days: int = 30
+) -> DataFrame:
+    """Windowed views per active product from the daily view-count table.
+
+    Reads only the window's date partitions of the daily table, which holds
+    one row per product and day, instead of the raw view log; the result
+    equals ``window_view_counts`` over the log the table was built from.
+    """
+    windowed = trailing_window(active_only(daily_views, active), as_of, lookback_days)
+    return windowed.groupBy(*PRODUCT_KEY).agg(F.sum("views").cast("bigint").alias("product_views"))
+
+
+def window_ad_counts_from_daily(
+    daily_ads: DataFrame, active: DataFrame, as_of, lookback_days: int = 30
+) -> DataFrame:
+    """Windowed impressions and clicks per active product from the daily ad table."""
+    windowed = trailing_window(active_only(daily_ads, active), as_of, lookback_days)
+    return windowed.groupBy(*PRODUCT_KEY).agg(
+        F.sum("impressions").cast("bigint").alias("impressions"),
+        F.sum("clicks").cast("bigint").alias("clicks"),
+    )
+
+
 def ctr_scores(counts: DataFrame) -> DataFrame:
     """CTR of the products with at least one impression.
 

@@ -9,10 +9,14 @@ replaced. The final ranking equals the batch model over the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adrank.operators.filters import in_window
-from adrank.plans.models import rank_by_ctr, rank_by_views
+from adrank.plans.models import (
+    rank_by_ctr,
+    rank_by_views,
+    window_ad_counts_from_daily,
+    window_view_counts_from_daily,
+)
 from adrank.streaming.counts import active_daily_ad_counts, active_daily_views, start_daily_counts
 
 
@@ -31,10 +35,7 @@ def start_streaming_top_products(
     counts = active_daily_views(views_stream.where(in_window(as_of, lookback_days)), active)
 
     def refresh(batch_id: int) -> None:
-        window = spark.read.parquet(daily).where(in_window(as_of, lookback_days))
-        totals = window.groupBy("advertiser_id", "product_id").agg(
-            F.sum("views").alias("product_views")
-        )
+        totals = window_view_counts_from_daily(spark.read.parquet(daily), active, as_of, lookback_days)
         rank_by_views(totals, k, as_of).write.mode("overwrite").parquet(top)
 
     return start_daily_counts(
@@ -57,10 +58,7 @@ def start_streaming_top_ctr(
     counts = active_daily_ad_counts(ads_stream.where(in_window(as_of, lookback_days)), active)
 
     def refresh(batch_id: int) -> None:
-        window = spark.read.parquet(daily).where(in_window(as_of, lookback_days))
-        totals = window.groupBy("advertiser_id", "product_id").agg(
-            F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")
-        )
+        totals = window_ad_counts_from_daily(spark.read.parquet(daily), active, as_of, lookback_days)
         rank_by_ctr(totals, k, as_of).write.mode("overwrite").parquet(top)
 
     return start_daily_counts(

@@ -126,3 +126,19 @@ def test_hot_advertiser_and_shuffled_active_list(spark):
     )
     top = sorted(expected, key=lambda r: (-r[2], r[1]))[:20]
     assert [(r.product_id, r.product_views) for r in hot] == [(r[1], r[2]) for r in top]
+
+
+def test_window_counts_from_daily_table_equal_raw(spark, data_dir):
+    from adrank.operators.aggregates import daily_ad_counts, daily_view_counts
+    from adrank.sources.tables import read_table
+
+    base = f"{data_dir}/odd"
+    views = read_table(spark, base, "product_views")
+    ads = read_table(spark, base, "ads_views")
+    active = read_table(spark, base, "advertiser_ids")
+    assert collect_sorted(
+        models.window_view_counts_from_daily(daily_view_counts(views), active, "2026-04-30")
+    ) == collect_sorted(models.window_view_counts(views, active, "2026-04-30"))
+    from_daily = models.window_ad_counts_from_daily(daily_ad_counts(ads), active, "2026-04-30")
+    raw = models.window_ad_counts(ads, active, "2026-04-30")
+    assert collect_sorted(from_daily.where("impressions + clicks > 0")) == collect_sorted(raw)
