@@ -61,3 +61,16 @@ def test_all_time_winner_is_one_partial_aggregate(spark, sf, capsys):
     plan = _plan(jobs.best_product_by_views_job(spark, sf), capsys)
     assert "Window" not in plan
     assert plan.count("partial_min") == 1
+
+
+def test_date_partitioned_log_prunes_partitions(spark, sf, scratch, capsys):
+    from adrank import schemas
+    from adrank.plans import models
+    from adrank.sources.tables import read_table
+
+    read_table(spark, sf, "product_views").write.partitionBy("date").parquet(f"{scratch}/views")
+    views = spark.read.schema(schemas.PRODUCT_VIEWS).parquet(f"{scratch}/views")
+    active = read_table(spark, sf, "advertiser_ids")
+    plan = _plan(models.top_products(views, active, "2026-04-30", 30, 20), capsys)
+    assert "PartitionFilters: [isnotnull(date" in plan
+    assert "(date#" in plan and ">= 2026-03-31" in plan
