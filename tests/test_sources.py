@@ -46,7 +46,9 @@ def test_csv_binds_columns_by_each_files_header(spark, scratch):
     ])
 
 
-@pytest.mark.parametrize("bad", ["2026-13-01", "01/04/2026", "2026-4-1", "NA"])
+@pytest.mark.parametrize(
+    "bad", ["2026-13-01", "01/04/2026", "2026-4-1", "NA", "2026-02-30", "2026-04-01 10:00", " 2026-04-01"]
+)
 def test_csv_malformed_date_fails(spark, scratch, bad):
     with open(f"{scratch}/bad.csv", "w", encoding="utf-8") as handle:
         handle.write(f"advertiser_id,product_id,date\nA,b,{bad}\n")
