@@ -157,3 +157,22 @@ def test_replace_dates_matches_file_publish(spark, recs, scratch):
     publish.import_published(recs, target)
     publish.publish_by_date(spark, batch, target, f"{scratch}/s")
     assert collect_sorted(merged) == collect_sorted(publish.read_published(spark, target))
+
+
+def test_backfill_rerun_after_interruption(spark, data_dir, scratch):
+    base = f"{data_dir}/sf0.001"
+    views = read_table(spark, base, "product_views")
+    ads = read_table(spark, base, "ads_views")
+    active = read_table(spark, base, "advertiser_ids")
+    recs = read_table(spark, base, "recommendations")
+    once, broken = f"{scratch}/once", f"{scratch}/broken"
+    publish.import_published(recs, once)
+    publish.import_published(recs, broken)
+    start, mid, end = "2026-04-20", "2026-04-24", "2026-04-30"
+    pipeline.publish_backfill(spark, views, ads, active, once, f"{scratch}/a", start, end)
+    # An interrupted run that published only the first days, then a full rerun.
+    pipeline.publish_backfill(spark, views, ads, active, broken, f"{scratch}/b", start, mid)
+    pipeline.publish_backfill(spark, views, ads, active, broken, f"{scratch}/c", start, end)
+    assert collect_sorted(publish.read_published(spark, once)) == collect_sorted(
+        publish.read_published(spark, broken)
+    )
