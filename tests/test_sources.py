@@ -63,3 +63,12 @@ def test_json_records_keep_nulls(spark, scratch):
     assert sorted(back, key=str) == sorted(
         [{"a": "A", "b": None, "n": 1}, {"a": "é", "b": "x", "n": None}], key=str
     )
+
+
+def test_command_line_runs_a_job(spark, data_dir, scratch):
+    from adrank.__main__ import available_jobs, main
+
+    assert {"top_products", "daily_recommendations", "streaming_top_ctr"} <= set(available_jobs())
+    main(["top_products", f"{data_dir}/sf0.001", "--out", f"{scratch}/out", "--param", "k=3"])
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.count() > 0 and got.agg({"ranking": "max"}).first()[0] == 3
