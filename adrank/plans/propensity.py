@@ -80,6 +80,8 @@ def learned_click_propensity(
     lookback_days: int = 30,
     holdout_days: int = 7,
     k: int = 20,
+    negative_fraction: float = 1.0,
+    seed: int = 23,
 ) -> DataFrame:
     """Rank each active advertiser's products by learned click probability.
 
@@ -88,7 +90,16 @@ def learned_click_propensity(
     with an impression in the window is then scored for the weekday of
     ``as_of``. Returns the top ``k`` per advertiser with the window's
     impressions and clicks, the predicted probability and the held-out AUC.
+
+    With ``negative_fraction`` below 1, training keeps every click and that
+    share of the impressions, which shrinks the largest pass of the fit on
+    very large logs; predicted probabilities are then corrected back to the
+    full impression rate (``p = f q / (1 - q + f q)`` for a sampled-model
+    probability ``q``), so they stay calibrated and the ranking is unchanged.
+    Evaluation and scoring always use every row.
     """
+    if not 0 < negative_fraction <= 1:
+        raise ValueError("negative_fraction must be in (0, 1]")
     day = date_value(as_of)
     if not 0 < holdout_days <= lookback_days:
         raise ValueError("holdout_days must be between 1 and lookback_days")
@@ -97,6 +108,9 @@ def learned_click_propensity(
     examples = click_examples(ads, active).where(F.col("date").between(F.lit(first), F.lit(day)))
     train = examples.where(F.col("date") <= F.lit(split))
     test = examples.where(F.col("date") > F.lit(split))
+    if negative_fraction < 1:
+        keep = (F.col("label") == 1.0) | (F.rand(seed) < F.lit(negative_fraction))
+        train = train.where(keep)
     model = train_click_model(train)
     auc = holdout_auc(model, test)
 
@@ -109,7 +123,10 @@ def learned_click_propensity(
         .where(F.col("impressions") >= 1)
     )
     scored = model.transform(_with_features(products, F.lit(day.isoweekday() % 7 + 1)))
-    scored = scored.withColumn("click_propensity", vector_to_array("probability")[1])
+    q = vector_to_array("probability")[1]
+    scored = scored.withColumn(
+        "click_propensity", F.lit(negative_fraction) * q / (1 - q + F.lit(negative_fraction) * q)
+    )
     ranked = top_k_within(scored, ["advertiser_id"], "click_propensity", "product_id", k)
     return ranked.select(
         "advertiser_id",

@@ -105,3 +105,25 @@ def test_learned_propensity_separates_planted_rates(spark):
     assert ranked[0].holdout_auc > 0.7
     top = [r for r in ranked if r.ranking <= 10]
     assert sum(1 for r in top if int(r.product_id[1:]) % 2 == 0) >= 0.9 * len(top)
+
+
+def test_learned_propensity_with_sampled_impressions_stays_calibrated(spark):
+    # Made-up ad events: every product clicks at 5% or 15%.
+    rng = random.Random(8)
+    rows = []
+    for p in range(10):
+        rate = 0.15 if p < 5 else 0.05
+        for d in range(30):
+            when = AS_OF - dt.timedelta(days=d)
+            for _ in range(40):
+                rows.append(("a0", f"p{p}", "click" if rng.random() < rate else "impression", when))
+    ads = spark.createDataFrame(rows, schemas.ADS_VIEWS)
+    active = spark.createDataFrame([("a0",)], schemas.ADVERTISER_IDS)
+    full = propensity.learned_click_propensity(ads, active, AS_OF, 30, 7, 10).collect()
+    sampled = propensity.learned_click_propensity(
+        ads, active, AS_OF, 30, 7, 10, negative_fraction=0.3).collect()
+    assert sorted(r.product_id for r in sampled if r.ranking <= 5) == [f"p{i}" for i in range(5)]
+    mean_full = sum(r.click_propensity for r in full) / len(full)
+    mean_sampled = sum(r.click_propensity for r in sampled) / len(sampled)
+    assert abs(mean_sampled - mean_full) < 0.02
+    assert 0.07 < mean_sampled < 0.13
