@@ -10,6 +10,7 @@ protection against two writers; run one writer per table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,9 +142,8 @@ def append_new_keys(
     """
     columns = schema.fieldNames()
     staged = stage(spark, batch, f"{staging}/batch", schema)
-    bad = staged.groupBy(*keys).count().where(
-        (F.col("count") > 1) | F.greatest(*[F.col(k).isNull() for k in keys])
-    )
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    bad = staged.groupBy(*keys).count().where((F.col("count") > 1) | null_key)
     if bad.limit(1).count():
         raise ValueError(f"batch has null or repeated keys {keys}")
     stored = _read_or_create(spark, target, schema)

@@ -176,3 +176,12 @@ def test_backfill_rerun_after_interruption(spark, data_dir, scratch):
     assert collect_sorted(publish.read_published(spark, once)) == collect_sorted(
         publish.read_published(spark, broken)
     )
+
+
+def test_append_new_keys_with_one_key_column(spark, scratch):
+    batch = spark.createDataFrame([("A", "p", "m"), (None, "q", "m")], schemas.BEST_PRODUCTS)
+    with pytest.raises(ValueError):
+        publish.append_new_keys(spark, batch, f"{scratch}/t", f"{scratch}/s", ["advertiser_id"])
+    ok = batch.where(F.col("advertiser_id").isNotNull())
+    publish.append_new_keys(spark, ok, f"{scratch}/t2", f"{scratch}/s2", ["advertiser_id"])
+    assert spark.read.parquet(f"{scratch}/t2").count() == 1
