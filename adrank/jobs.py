@@ -567,3 +567,11 @@ def model_followup_summary_job(spark: SparkSession, tables_dir: str, follow_days
     """Follow-up traffic of the recommendations per model and ranking position."""
     views, ads, _ = _events(spark, tables_dir)
     return activity.model_followup_summary(_recs(spark, tables_dir), views, ads, follow_days)
+
+
+def idle_listed_advertisers_job(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days=LOOKBACK_DAYS
+) -> DataFrame:
+    """Listed advertisers without a usable event in the window, with their newest event date."""
+    views, ads, active = _events(spark, tables_dir)
+    return quality.idle_listed_advertisers(views, ads, active, as_of, lookback_days)

@@ -6,11 +6,13 @@ exactly one outcome and the counts per outcome add up to the table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.columns import date_value, is_type
-from adrank.operators.filters import BROADCAST_LIMIT_BYTES, active_list_size
+from adrank.operators.filters import BROADCAST_LIMIT_BYTES, active_list_size, known_product
 from adrank.schemas import CLICK, IMPRESSION
 
 VIEWS_SOURCE = "product_views"
@@ -120,3 +122,34 @@ def inactive_advertiser_events(views: DataFrame, ads: DataFrame, active: DataFra
         )
     )
     return totals.join(active.select("advertiser_id"), "advertiser_id", "left_anti")
+
+
+def idle_listed_advertisers(
+    views: DataFrame, ads: DataFrame, active: DataFrame, as_of, lookback_days: int = 30
+) -> DataFrame:
+    """Listed advertisers with no usable event in the window, so no recommendations.
+
+    Usable events are product views, impressions and clicks with non-null
+    keys dated inside ``as_of - lookback_days .. as_of``. Each idle advertiser
+    comes with its newest usable event date up to ``as_of``, null when it
+    never had one. Events are reduced to one row per advertiser before the
+    comparison with the list.
+    """
+    day = date_value(as_of)
+    start = day - dt.timedelta(days=lookback_days)
+    usable = known_product(views).select("advertiser_id", "date").unionByName(
+        known_product(ads)
+        .where(is_type("type", IMPRESSION) | is_type("type", CLICK))
+        .select("advertiser_id", "date")
+    )
+    newest = (
+        usable.where(F.col("date") <= F.lit(day))
+        .groupBy("advertiser_id")
+        .agg(F.max("date").alias("last_event_date"))
+    )
+    listed = active.select("advertiser_id").distinct()
+    return (
+        listed.join(newest, "advertiser_id", "left")
+        .where(F.col("last_event_date").isNull() | (F.col("last_event_date") < F.lit(start)))
+        .select("advertiser_id", "last_event_date")
+    )

@@ -100,3 +100,12 @@ def test_followup_matches_brute_force(spark, data_dir):
         F.count("v.date").alias("views"))
     left = got.select("date", "advertiser_id", "product_id", "model", "views")
     assert left.exceptAll(brute_views).count() == 0 and brute_views.exceptAll(left).count() == 0
+
+
+def test_idle_listed_advertisers(edge_tables):
+    views, ads, active = edge_tables
+    assert_rows(quality.idle_listed_advertisers(views, ads, active, AS_OF, 30), [("C", None)])
+    assert_rows(
+        quality.idle_listed_advertisers(views, ads, active, AS_OF, 10),
+        [("C", None), ("B", day("2023-05-10"))],
+    )
