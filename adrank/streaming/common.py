@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,3 +95,21 @@ def table_stream(
         parent = trimmed.rsplit("/", 1)[0] if "/" in trimmed else "."
         return event_stream(spark, parent, schema, name, max_files_per_trigger)
     return event_stream(spark, trimmed, schema, None, max_files_per_trigger)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start stateful queries with ``partitions`` state partitions, then restore the session.
+
+    A query copies the session's shuffle partition count when it starts and
+    keeps it in its checkpoint for every restart, so the count is chosen
+    here, from the cluster's parallelism by default, rather than inherited
+    from whatever the session holds.
+    """
+    count = int(partitions or spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(count))
+    try:
+        yield count
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

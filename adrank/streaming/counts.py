@@ -21,7 +21,7 @@ from adrank.functions.columns import count_type, is_type
 from adrank.operators.filters import active_only, known_product_day
 from adrank.plans.publish import upsert_by_key
 from adrank.schemas import CLICK, IMPRESSION
-from adrank.streaming.common import start
+from adrank.streaming.common import start, state_partitions
 
 DAILY_KEY = ["advertiser_id", "product_id", "date"]
 
@@ -67,13 +67,20 @@ def start_daily_counts(
     staging: str,
     after=None,
     available_now: bool = True,
+    partitions: int | None = None,
 ):
-    """Start the query that keeps ``target`` equal to the running ``counts``."""
+    """Start the query that keeps ``target`` equal to the running ``counts``.
+
+    ``partitions`` is the number of state partitions, fixed for the life of
+    the checkpoint; by default the cluster's parallelism.
+    """
     try:
         spark.read.parquet(target).limit(0).collect()
     except AnalysisException:
         empty = spark.createDataFrame([], counts.schema)
         empty.write.mode("errorifexists").partitionBy("date").parquet(target)
-    return start(
-        counts, checkpoint, upsert_batches(spark, target, staging, after), "update", available_now
-    )
+    with state_partitions(spark, partitions):
+        return start(
+            counts, checkpoint, upsert_batches(spark, target, staging, after), "update",
+            available_now,
+        )

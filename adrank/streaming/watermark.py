@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.operators.filters import active_only, known_product_day
+from adrank.streaming.common import state_partitions
 
 
 def closed_daily_views(stream: DataFrame, active: DataFrame, allowed_lateness_days: int = 3) -> DataFrame:
@@ -38,10 +39,19 @@ def start_closed_daily_views(
     checkpoint: str,
     allowed_lateness_days: int = 3,
     available_now: bool = True,
+    partitions: int | None = None,
 ):
-    """Append each closed day's counts to a date-partitioned table, exactly once."""
+    """Append each closed day's counts to a date-partitioned table, exactly once.
+
+    The closed rows are gathered by date before the sink, so each batch
+    writes one file per closed day instead of one per day and state
+    partition. ``partitions`` is the number of state partitions, fixed for
+    the life of the checkpoint; by default the cluster's parallelism.
+    """
+    spark = stream.sparkSession
     writer = (
         closed_daily_views(stream, active, allowed_lateness_days)
+        .repartition("date")
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("date")
@@ -49,4 +59,5 @@ def start_closed_daily_views(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(target)
+    with state_partitions(spark, partitions):
+        return writer.start(target)
