@@ -25,21 +25,6 @@ DEFAULT_CONF = {
 }
 
 
-def shuffle_partitions_for(
-    shuffle_bytes: int, total_cores: int, target_bytes: int = 256 * 1024 * 1024
-) -> int:
-    """A starting shuffle partition count for a shuffle of about ``shuffle_bytes``.
-
-    The largest shuffle of the jobs moves partial aggregates (one row per
-    product and key per task), far less than the raw input. Start with
-    enough partitions that none exceeds ``target_bytes`` and every core has
-    work, capped at 50,000 to keep shuffle bookkeeping small; adaptive
-    execution merges small partitions at run time.
-    """
-    needed = -(-int(shuffle_bytes) // int(target_bytes))
-    return int(min(50_000, max(2 * int(total_cores), needed, 200)))
-
-
 def build_session(
     app_name: str = "adrank",
     master: str | None = None,
@@ -55,33 +40,23 @@ def build_session(
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder that intermediate tables are written to.
 
-    On a cluster the setting must name storage every executor can reach; in a
-    local session without the setting a fresh temporary folder is made and
-    registered so that ``DataFrame.checkpoint`` works as well.
+    It is the one named by ``spark.checkpoint.dir``, or else the checkpoint folder
+    set on the running context. On a cluster it must be storage every executor
+    can reach; a local session without one gets a fresh temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not _is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="adrank-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adrank-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
