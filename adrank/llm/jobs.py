@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adrank.llm import contamination, mixing, near_duplicates, quality, secrets
+from adrank.llm import (
+    contamination,
+    licences,
+    mixing,
+    near_duplicates,
+    quality,
+    repeats,
+    secrets,
+    vectors,
+    warc,
+)
 from adrank.sources.tables import table_path
 
 MIN_QUALITY = 0.3
@@ -99,3 +109,26 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mixed(read(spark, tables_dir, "documents"), mixing_levels()).select(
         "doc_id", "lang", "source", "mix_epoch"
     )
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's links to near-duplicates of its label, and its component."""
+    return vectors.linked_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds, and what was removed."""
+    return repeats.without_repeats(read(spark, tables_dir, "documents"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices inside documents, by family."""
+    docs = read(spark, tables_dir, "documents")
+    return licences.licence_notices(docs, licences.train(docs))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, index them, and look every page up again."""
+    pages = read(spark, tables_dir, "pages")
+    index = warc.build_index(warc.write_archives(pages))
+    return warc.read_captures(pages, index).drop("payload", "url")

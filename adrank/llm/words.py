@@ -127,3 +127,15 @@ def ngrams(words: Tokens, n: int) -> Tokens:
     return Tokens(
         mix(total[place < np.repeat(counts, lengths)]), np.concatenate([[0], np.cumsum(counts)])
     )
+
+
+def sequence_digests(words: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of each text's whole token sequence."""
+    hashes, bounds = words
+    power, inverse = _powers_up_to(len(hashes) + 1)
+    found = []
+    for values in (hashes, mix(hashes + _BASE)):
+        sums = np.zeros(len(hashes) + 1, np.uint64)
+        np.cumsum(values * power[: len(hashes)], out=sums[1:])
+        found.append(mix((sums[bounds[1:]] - sums[bounds[:-1]]) * inverse[bounds[:-1]]))
+    return found[0], found[1]
