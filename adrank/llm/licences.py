@@ -1,11 +1,12 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed by templates.
 
-A multinomial logistic regression over hashed single words and word pairs tells
-licence families from ordinary paragraphs. It is trained on notices of each
-family and on a bounded sample of the corpus's own paragraphs. A bound on its
-probability, calibrated on sample paragraphs that it hasn't seen, separates
-licences from the rest, and a family is confirmed when enough of the paragraph's
-word pairs occur in that family's notices; otherwise the licence is unknown.
+Two logistic regressions over hashed words and word pairs do the work. The first
+tells licences from ordinary paragraphs and runs over the whole corpus as a sum of
+weights; the second names the family of what the first one found. They are trained
+on notices of each family and on a bounded sample of the corpus's own paragraphs.
+The least probability of a licence is calibrated on sample paragraphs not trained
+on. A family is confirmed when enough of the paragraph's words and word pairs
+occur in that family's notices; otherwise the licence is unknown.
 
 Everything here is built from DataFrame and Spark ML operations.
 """
@@ -17,16 +18,15 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from adrank.llm.blocks import written
 
 UNKNOWN = "unknown"
-SAMPLE_TEXTS = 400
+SAMPLE_TEXTS = 300
 FALSE_ALARMS = 0.001
 CONFIRMED_SHARE = 0.5
-SLOTS = 1 << 14
+SLOTS = 1 << 12
 
 # Names under which notices cite each family.
 NAMES = {
@@ -74,11 +74,12 @@ SENTENCES = {
 
 
 class Model(NamedTuple):
-    """The fitted regression, its families by number, and the least probability of a licence."""
+    """Weights by slot and bias of the first regression, its bound, and the second regression."""
 
-    regression: LogisticRegressionModel
-    families: list[str]
+    weights: list[float]
+    bias: float
     least: float
+    families: LogisticRegressionModel
 
 
 def _notices() -> list[tuple[str, str]]:
@@ -86,23 +87,55 @@ def _notices() -> list[tuple[str, str]]:
     return named + [(f, s) for f, own in SENTENCES.items() for s in own]
 
 
+def _words(text: Column) -> Column:
+    """Words in lower case; punctuation parts them."""
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")), " ")
+
+
 def _terms(text: Column) -> Column:
-    """Single words and word pairs in lower case; punctuation parts words."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " "))
+    """Single words and word pairs as texts."""
     return F.transform(
-        F.array(F.split(plain, " ")),
+        F.array(_words(text)),
         lambda words: F.concat(
-            words, F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.coalesce(F.concat_ws(" ", a, F.coalesce(b, F.lit("."))), a))
+            words,
+            F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.concat_ws(" ", words[i], F.get(words, i + 1))),
         ),
     )[0]
 
 
-def _features(paragraphs: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=SLOTS, binary=True).transform(
-        paragraphs.withColumn("terms", _terms(F.col("paragraph")))
+def _slots(words: Column, i: Column) -> tuple[Column, Column]:
+    """Slots of the word at a place and of the pair that starts there."""
+    return (
+        F.pmod(F.xxhash64(words[i]), F.lit(SLOTS)).cast("int"),
+        F.pmod(F.xxhash64(words[i], F.lit(1), F.get(words, i + 1)), F.lit(SLOTS)).cast("int"),
     )
 
 
+def _features(paragraphs: DataFrame) -> DataFrame:
+    """Add ``features``, how often each slot occurs in ``paragraph``."""
+    slots = F.transform(
+        F.array(_words(F.col("paragraph"))),
+        lambda words: F.flatten(
+            F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array(*_slots(words, i)).cast("array<string>"))
+        ),
+    )[0]
+    return HashingTF(inputCol="slots", outputCol="features").transform(paragraphs.withColumn("slots", slots))
+
+
+def _chance(text: Column, weights: list[float], bias: float) -> Column:
+    """Probability of a licence: the logistic function of the summed weights."""
+    table = F.lit(weights)
+
+    def add(words):
+        def step(total, i):
+            one, pair = _slots(words, i)
+            return total + table[one] + table[pair]
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(words) - 1), F.lit(bias), step)
+
+    return 1 / (1 + F.exp(-F.transform(F.array(_words(text)), add)[0]))
+
+
 def _paragraphs(docs: DataFrame, id: str, text: str) -> DataFrame:
     """Lines with words: ``doc_id``, ``line`` (from 0) and ``paragraph``."""
     return (
@@ -135,26 +168,30 @@ def train(docs: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS,
     Sample paragraphs that cite a licence are left out.
     """
     spark = docs.sparkSession
-    families = [UNKNOWN, *sorted(NAMES)]
     sample = docs.select(F.col(text).alias("text")).where("text is not null").orderBy(F.xxhash64("text")).limit(sample_texts)
     ordinary = written(
-        _paragraphs(sample.withColumn("doc_id", F.xxhash64("text")), "doc_id", "text")
+        _paragraphs(sample.withColumn("id", F.xxhash64("text")), "id", "text")
         .where(~F.lower("paragraph").rlike("licen[cs]e|warrant|redistribut"))
         .select("doc_id", "paragraph"),
         "ordinary-paragraphs",
     )
     notices = _listed(spark, _notices(), "family", "paragraph")
-    number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
-    known = notices.select(number.cast("double").alias("label"), "paragraph").union(
-        ordinary.where("doc_id % 2 = 0").select(F.lit(0.0), "paragraph")
+    number = F.array_position(F.array(*map(F.lit, sorted(NAMES))), F.col("family")) - 1
+    known = notices.select(F.lit(1.0).alias("label"), number.cast("double").alias("family"), "paragraph").unionByName(
+        ordinary.where("doc_id % 2 = 0").select("paragraph", F.lit(0.0).alias("label"), F.lit(None).cast("double").alias("family"))
     )
-    regression = LogisticRegression(maxIter=60, regParam=1e-4, family="multinomial").fit(
-        _features(written(known, "licence-training")).select("label", "features")
+    # The training set is bounded, and one small partition spares a shuffle of gradients per step.
+    known = written(_features(known).select("label", "family", "features").coalesce(1), "licence-training")
+    first = LogisticRegression(maxIter=40, regParam=1e-4).fit(known)
+    families = LogisticRegression(labelCol="family", maxIter=20, regParam=1e-4, family="multinomial").fit(
+        known.where("family is not null")
     )
-    unseen = regression.transform(_features(ordinary.where("doc_id % 2 != 0")))
-    licence = 1 - vector_to_array("probability")[0]
-    bound = unseen.select(F.percentile(licence, F.lit(1 - false_alarms))).first()[0]
-    return Model(regression, families, max(0.5, bound or 0.0))
+    place = HashingTF(inputCol="slots").indexOf
+    coefficients = first.coefficients.toArray()
+    weights = [float(coefficients[place(str(slot))]) for slot in range(SLOTS)]
+    unseen = ordinary.where("doc_id % 2 != 0").select(_chance(F.col("paragraph"), weights, first.intercept).alias("chance"))
+    bound = unseen.select(F.percentile("chance", F.lit(1 - false_alarms))).first()[0]
+    return Model(weights, first.intercept, max(0.5, bound or 0.0), families)
 
 
 def licence_notices(
@@ -168,22 +205,29 @@ def licence_notices(
     ``confirmed_share``. Texts without a notice, null and empty ones have no rows;
     repeated rows are reported each. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    scored = model.regression.transform(_features(_paragraphs(docs, id, text)))
-    chance = vector_to_array("probability")
-    best = scored.select("doc_id", "line", "terms", chance.alias("chance")).where(1 - F.col("chance")[0] >= model.least)
-    place = F.array_position(F.slice("chance", 2, len(model.families)), F.array_max(F.slice("chance", 2, len(model.families))))
-    named = best.withColumn("likely", F.array(*map(F.lit, model.families[1:]))[(place - 1).cast("int")])
+    found = (
+        _paragraphs(docs, id, text)
+        .withColumn("chance", _chance(F.col("paragraph"), model.weights, model.bias))
+        .where(F.col("chance") >= model.least)
+    )
+    named = model.families.transform(_features(found)).select(
+        "doc_id",
+        "line",
+        F.col("chance").alias("probability"),
+        _terms(F.col("paragraph")).alias("terms"),
+        F.array(*map(F.lit, sorted(NAMES)))[F.col("prediction").cast("int")].alias("likely"),
+    )
     # One row for each of the families listed above.
+    templates = F.broadcast(_template_terms(docs.sparkSession))
     share = F.size(F.array_intersect("terms", "template")) / F.size(F.array_distinct("terms"))
     return (
-        named.join(F.broadcast(_template_terms(spark)), F.col("likely") == F.col("family"))
+        named.join(templates, F.col("likely") == F.col("family"))
         .withColumn("template_share", share)
         .select(
             "doc_id",
             "line",
             F.when(F.col("template_share") >= confirmed_share, F.col("likely")).otherwise(UNKNOWN).alias("family"),
-            (1 - F.col("chance")[0]).alias("probability"),
+            "probability",
             "template_share",
         )
     )
