@@ -26,6 +26,7 @@ UNKNOWN = "unknown"
 SAMPLE_TEXTS = 300
 FALSE_ALARMS = 0.001
 CONFIRMED_SHARE = 0.5
+LEAST_SHARE = 0.2
 SLOTS = 1 << 12
 
 # Names under which notices cite each family.
@@ -119,7 +120,7 @@ def _features(paragraphs: DataFrame) -> DataFrame:
             F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array(*_slots(words, i)).cast("array<string>"))
         ),
     )[0]
-    return HashingTF(inputCol="slots", outputCol="features").transform(paragraphs.withColumn("slots", slots))
+    return HashingTF(inputCol="slots", outputCol="features", numFeatures=2 * SLOTS).transform(paragraphs.withColumn("slots", slots))
 
 
 def _chance(text: Column, weights: list[float], bias: float) -> Column:
@@ -186,7 +187,7 @@ def train(docs: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS,
     families = LogisticRegression(labelCol="family", maxIter=20, regParam=1e-4, family="multinomial").fit(
         known.where("family is not null")
     )
-    place = HashingTF(inputCol="slots").indexOf
+    place = HashingTF(inputCol="slots", numFeatures=2 * SLOTS).indexOf
     coefficients = first.coefficients.toArray()
     weights = [float(coefficients[place(str(slot))]) for slot in range(SLOTS)]
     unseen = ordinary.where("doc_id % 2 != 0").select(_chance(F.col("paragraph"), weights, first.intercept).alias("chance"))
@@ -195,14 +196,19 @@ def train(docs: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS,
 
 
 def licence_notices(
-    docs: DataFrame, model: Model, id: str = "doc_id", text: str = "text", confirmed_share: float = CONFIRMED_SHARE
+    docs: DataFrame,
+    model: Model,
+    id: str = "doc_id",
+    text: str = "text",
+    confirmed_share: float = CONFIRMED_SHARE,
+    least_share: float = LEAST_SHARE,
 ) -> DataFrame:
     """One row per paragraph that states a licence.
 
     Columns are ``doc_id``, ``line`` (from 0), ``family``, ``probability`` and
     ``template_share``, the share of the paragraph's words and word pairs that the
     family's notices hold. A licence is ``unknown`` where that share is below
-    ``confirmed_share``. Texts without a notice, null and empty ones have no rows;
+    ``confirmed_share``, and a paragraph below ``least_share`` states none. Texts without a notice, null and empty ones have no rows;
     repeated rows are reported each. Other columns are ignored.
     """
     found = (
@@ -223,6 +229,7 @@ def licence_notices(
     return (
         named.join(templates, F.col("likely") == F.col("family"))
         .withColumn("template_share", share)
+        .where(F.col("template_share") >= least_share)
         .select(
             "doc_id",
             "line",

@@ -63,7 +63,6 @@ def _follow_the_leader(
     texts: pa.Array, labels: np.ndarray, bits: int, epochs: int, alpha: float, beta: float, l1: float, l2: float
 ) -> Model:
     """One pass of FTRL-proximal updates per epoch over the rows in their order."""
-    slots, ends, scale = _features(texts, bits)
     size = (1 << bits) + 1  # the last slot is the bias
     z, n = np.zeros(size), np.zeros(size)
 
@@ -72,9 +71,12 @@ def _follow_the_leader(
         return -shrunk / ((beta + np.sqrt(n[at])) / alpha + l2)
 
     rows = []
-    for i, label in enumerate(labels):
-        at, counts = np.unique(slots[ends[i] : ends[i + 1]], return_counts=True)
-        rows.append((np.append(at, size - 1), np.append(counts * scale[i], 1.0), label))
+    for piece in slices(pa.RecordBatch.from_arrays([texts, pa.array(labels)], ["text", "label"]), "text"):
+        slots, ends, scale = _features(piece.column("text"), bits)
+        for i, label in enumerate(piece.column("label").to_pylist()):
+            at, counts = np.unique(slots[ends[i] : ends[i + 1]], return_counts=True)
+            at, x = np.append(at, size - 1).astype(np.int32), np.append(counts * scale[i], 1.0)
+            rows.append((at, x.astype(np.float32), label))
     for _ in range(epochs):
         for at, x, label in rows:
             w = weights(at)
