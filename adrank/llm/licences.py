@@ -112,6 +112,10 @@ def _slots(words: Column, i: Column) -> tuple[Column, Column]:
     )
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="slots", outputCol="features", numFeatures=2 * SLOTS).transform(rows)
+
+
 def _features(paragraphs: DataFrame) -> DataFrame:
     """Add ``features``, how often each slot occurs in ``paragraph``."""
     slots = F.transform(
@@ -120,7 +124,7 @@ def _features(paragraphs: DataFrame) -> DataFrame:
             F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array(*_slots(words, i)).cast("array<string>"))
         ),
     )[0]
-    return HashingTF(inputCol="slots", outputCol="features", numFeatures=2 * SLOTS).transform(paragraphs.withColumn("slots", slots))
+    return _hashed(paragraphs.withColumn("slots", slots))
 
 
 def _chance(text: Column, weights: list[float], bias: float) -> Column:
@@ -187,9 +191,10 @@ def train(docs: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS,
     families = LogisticRegression(labelCol="family", maxIter=20, regParam=1e-4, family="multinomial").fit(
         known.where("family is not null")
     )
-    place = HashingTF(inputCol="slots", numFeatures=2 * SLOTS).indexOf
+    # One row per slot shows which coefficient belongs to it.
+    single = _hashed(spark.range(SLOTS).select("id", F.array(F.col("id").cast("string")).alias("slots")))
     coefficients = first.coefficients.toArray()
-    weights = [float(coefficients[place(str(slot))]) for slot in range(SLOTS)]
+    weights = [float(coefficients[r["features"].indices[0]]) for r in single.orderBy("id").select("features").collect()]
     unseen = ordinary.where("doc_id % 2 != 0").select(_chance(F.col("paragraph"), weights, first.intercept).alias("chance"))
     bound = unseen.select(F.percentile("chance", F.lit(1 - false_alarms))).first()[0]
     return Model(weights, first.intercept, max(0.5, bound or 0.0), families)
