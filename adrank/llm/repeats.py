@@ -97,7 +97,8 @@ def without_repeats(
         .agg(F.array_sort(F.collect_list(F.struct("start", "end", "words"))).alias("removed"))
     )
     runs = written(runs.withColumnRenamed("doc_id", "repeat_id"), "repeats")
-    found = texts.join(runs, F.col("doc_id") == F.col("repeat_id"), "left")
+    # Repeats grow with the corpus, so both sides are dealt by document at every size.
+    found = texts.join(runs.hint("merge"), F.col("doc_id") == F.col("repeat_id"), "left")
     length = F.length("text")
     removed = F.transform(
         "removed",
