@@ -29,6 +29,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(rows: DataFrame, by: list[str], count: int) -> DataFrame:
+    """About ``count`` rows that differ in ``by``, the same ones on every run.
+
+    Only hashes are ranked to find the sample, so no task gathers whole texts from
+    all others; rows equal in ``by`` count once.
+    """
+    rows = rows.withColumn("sample_order", F.xxhash64(*by))
+    lowest = rows.select("sample_order").distinct().orderBy("sample_order").limit(count)
+    last = lowest.agg(F.max("sample_order")).first()[0]
+    return rows.where(F.col("sample_order") <= F.lit(last).cast("long")).dropDuplicates(["sample_order"])
+
+
 def dealt(members: DataFrame, chunk_rows: int) -> DataFrame:
     """Add the columns of ``BLOCK`` and ``chunk`` to the rows of a group.
 

@@ -20,7 +20,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from adrank.llm.blocks import written
+from adrank.llm.blocks import sampled, written
 
 UNKNOWN = "unknown"
 SAMPLE_TEXTS = 300
@@ -173,9 +173,9 @@ def train(docs: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS,
     Sample paragraphs that cite a licence are left out.
     """
     spark = docs.sparkSession
-    sample = docs.select(F.col(text).alias("text")).where("text is not null").orderBy(F.xxhash64("text")).limit(sample_texts)
+    sample = sampled(docs.select(F.col(text).alias("text")).where("text is not null"), ["text"], sample_texts)
     ordinary = written(
-        _paragraphs(sample.withColumn("id", F.xxhash64("text")), "id", "text")
+        _paragraphs(sample.withColumnRenamed("sample_order", "id"), "id", "text")
         .where(~F.lower("paragraph").rlike("licen[cs]e|warrant|redistribut"))
         .select("doc_id", "paragraph"),
         "ordinary-paragraphs",

@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from adrank.llm.blocks import sampled
 from adrank.llm.words import CLASSES_WITH_PUNCTUATION, Tokens, ngrams, slices, tokens
 
 MAX_TRAINING_ROWS = 20_000
@@ -103,23 +104,19 @@ def train(
 ) -> Model:
     """Fit the model on at most ``max_rows`` rows with a label of 0 or 1.
 
-    The rows with the smallest text hashes are taken, dealt to ``shards`` groups,
+    Rows equal in text and label count once. The sample is dealt to ``shards`` groups,
     each group is fitted on its own, and the fitted weights are averaged: what
     reaches the driver is ``shards`` weight vectors, whatever the table's size.
     Rows with a null label are left out, null texts count as empty, and without
     any labelled row every score is one half.
     """
-    row = F.xxhash64(F.col(text))
-    sample = (
-        labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"), row.alias("order"))
-        .where("label in (0, 1)")
-        .orderBy("order", "label")
-        .limit(max_rows)
-        .withColumn("shard", F.pmod("order", F.lit(shards)))
+    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
+    sample = sampled(rows.where("label in (0, 1)"), ["text", "label"], max_rows).withColumn(
+        "shard", F.pmod("sample_order", F.lit(shards))
     )
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["order", "label"])
+        group = group.sort_values("sample_order")
         model = _follow_the_leader(
             pa.array(group["text"], pa.string()), group["label"].to_numpy(), bits, epochs, alpha, beta, l1, l2
         )

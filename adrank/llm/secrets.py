@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from adrank.llm.blocks import sampled
+
 KINDS = ("assign", "access", "hex", "random")
 MIN_RATIO = 12.0
 SAMPLE_DOCS = 100
@@ -64,10 +66,7 @@ def random_samples(spark: SparkSession, count: int = SAMPLE_STRINGS, seed: int =
 def identifier_samples(docs: DataFrame, text: str = "text", max_docs: int = SAMPLE_DOCS) -> DataFrame:
     """``sample`` identifiers: neighbouring words of at most ``max_docs`` texts, joined as code joins them."""
     words = (
-        docs.select(F.col(text).alias("text"))
-        .where("text is not null")
-        .orderBy(F.xxhash64("text"))
-        .limit(max_docs)
+        sampled(docs.select(F.col(text).alias("text")).where("text is not null"), ["text"], max_docs)
         .select(F.filter(F.split("text", r"[^A-Za-z]+"), lambda w: w != "").alias("w"))
         .select(F.explode(F.arrays_zip(F.col("w").alias("a"), F.expr("slice(w, 2, size(w))").alias("b"))).alias("p"))
         .select(F.lower("p.a").alias("a"), F.lower("p.b").alias("b"))
