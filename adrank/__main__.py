@@ -38,9 +38,14 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
 
     params = {}
+    known = inspect.signature(registry[args.job]).parameters
     for item in args.param:
         name, _, value = item.partition("=")
-        params[name] = int(value) if value.lstrip("-").isdigit() else value
+        if name not in known:
+            parser.error(f"{args.job} has no parameter {name}")
+        # Numbers are read as the default's type; everything else, ids above all, stays text.
+        kind = type(known[name].default)
+        params[name] = kind(value) if kind in (int, float) else value
     spark = build_session(master=args.master)
     result = registry[args.job](spark, args.tables_dir, **params)
     if args.out:

@@ -18,7 +18,7 @@ def date_value(value: dt.date | dt.datetime | str) -> dt.date:
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value)[:10])
+    return dt.datetime.fromisoformat(str(value)).date()
 
 
 def window_bounds(as_of, lookback_days: int) -> tuple[dt.date, dt.date]:

@@ -64,6 +64,14 @@ def top_ctr_job(
     return models.top_ctr(ads, active, as_of, lookback_days, k)
 
 
+def smoothed_ctr_ranking_job(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days=LOOKBACK_DAYS, k=TOP_K, strength=100
+) -> DataFrame:
+    """Each active advertiser's top products by click-through rate shrunk towards its own."""
+    _, ads, active = _events(spark, tables_dir)
+    return models.smoothed_ctr(ads, active, as_of, lookback_days, k, strength)
+
+
 def window_view_counts_job(
     spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days=LOOKBACK_DAYS
 ) -> DataFrame:
@@ -470,7 +478,8 @@ def streaming_daily_view_counts_job(spark: SparkSession, tables_dir: str) -> Dat
             spark, counts, target, f"{work}/checkpoint", f"{work}/staging"
         )
     )
-    return spark.read.parquet(target).select("advertiser_id", "product_id", "date", "views")
+    columns = "advertiser_id string, product_id string, date date, views long"
+    return spark.read.schema(columns).parquet(target).select("advertiser_id", "product_id", "date", "views")
 
 
 def streaming_daily_ad_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -524,7 +533,8 @@ def streaming_event_quarantine_job(spark: SparkSession, tables_dir: str, as_of=A
     run_until_caught_up(
         validation.start_event_quarantine(spark, _ads_stream(spark, tables_dir), active, work, as_of)
     )
-    return spark.read.parquet(f"{work}/quarantine").select(
+    quarantined = schemas.ADS_VIEWS.simpleString()[7:-1].replace(":", " ") + ", reason string"
+    return spark.read.schema(quarantined).parquet(f"{work}/quarantine").select(
         "advertiser_id", "product_id", "type", "date", "reason"
     )
 
@@ -539,11 +549,11 @@ def streaming_active_events_sink_job(spark: SparkSession, tables_dir: str) -> Da
             spark, _view_stream(spark, tables_dir), active, target, f"{work}/checkpoint"
         )
     )
-    return spark.read.parquet(target).select("advertiser_id", "product_id", "date")
+    return spark.read.schema(schemas.PRODUCT_VIEWS).parquet(target).select("advertiser_id", "product_id", "date")
 
 
 def streaming_late_events_watermark_job(
-    spark: SparkSession, tables_dir: str, allowed_lateness_days=3
+    spark: SparkSession, tables_dir: str, allowed_lateness_days=3, as_of=AS_OF
 ) -> DataFrame:
     """Count daily views from the stream, closing days after a lateness allowance."""
     work = new_work_dir(spark, "stream-watermark")
@@ -552,10 +562,11 @@ def streaming_late_events_watermark_job(
     run_until_caught_up(
         watermark.start_closed_daily_views(
             _view_stream(spark, tables_dir), active, target, f"{work}/checkpoint",
-            allowed_lateness_days,
+            allowed_lateness_days, as_of=as_of,
         )
     )
-    return spark.read.parquet(target).select("advertiser_id", "product_id", "date", "views")
+    columns = "advertiser_id string, product_id string, date date, views long"
+    return spark.read.schema(columns).parquet(target).select("advertiser_id", "product_id", "date", "views")
 
 
 def snapshot_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ every distinct value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.columns import click_through_rate, count_type, date_value
@@ -16,30 +16,30 @@ from adrank.operators.filters import known_product_day, trailing_window
 from adrank.plans.models import active_products, window_view_counts
 from adrank.schemas import CLICK, IMPRESSION
 
-# Relative standard deviation of the HyperLogLog++ distinct counts: 1%, so a
-# 5% error is five standard deviations away.
-DISTINCT_RSD = 0.01
+# Log2 of the registers of a distinct-count sketch: a standard error of 0.8%, and
+# nearly exact counts for small groups.
+DISTINCT_LG_K = 14
 # Accuracy of the quantile sketch: rank error at most 1/10000 of the count.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_products_viewed(
-    views: DataFrame, active: DataFrame, as_of, lookback_days: int = 30, rsd: float = DISTINCT_RSD
+    views: DataFrame, active: DataFrame, as_of, lookback_days: int = 30, lg_k: int = DISTINCT_LG_K
 ) -> DataFrame:
     """Estimated distinct products viewed per active advertiser in the window."""
     rows = trailing_window(active_products(views, active), as_of, lookback_days)
     return rows.groupBy("advertiser_id").agg(
-        F.approx_count_distinct("product_id", rsd).cast("double").alias("distinct_products")
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_k)).cast("double").alias("distinct_products")
     )
 
 
 def approx_daily_active_products(
-    views: DataFrame, active: DataFrame, rsd: float = DISTINCT_RSD
+    views: DataFrame, active: DataFrame, lg_k: int = DISTINCT_LG_K
 ) -> DataFrame:
     """Estimated distinct (advertiser, product) pairs viewed per date, any date."""
     rows = active_products(known_product_day(views), active)
     return rows.groupBy("date").agg(
-        F.approx_count_distinct(F.struct("advertiser_id", "product_id"), rsd)
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("advertiser_id", "product_id"), lg_k))
         .cast("double")
         .alias("active_products")
     )
@@ -82,17 +82,20 @@ def approx_top_products(
 ) -> DataFrame:
     """Each active advertiser's most viewed products from a frequent-items sketch.
 
-    One pass over the windowed views keeps at most ``max_items_tracked``
-    counters per advertiser and task, whatever the catalog size; counts are
-    exact while an advertiser has fewer distinct products than that, and
-    estimates beyond. The sketch reports every tracked item; they are sorted
-    inside the advertiser's row by estimated count, ties to the smaller
-    product id, and only the first ``k`` become rows.
+    A sketch that must track more items than it can hold reports only those that
+    stand out, and none of a catalog viewed evenly. So the largest catalog is
+    estimated first, and every catalog is split by product into enough buckets that
+    a sketch of ``max_items_tracked`` counters holds each. Each bucket keeps its
+    best ``k`` by estimated count, ties to the smaller product id, and the
+    advertiser's best ``k`` are taken from these.
     """
     if k > max_items_tracked:
         raise ValueError("k must not exceed max_items_tracked")
     rows = trailing_window(active_products(views, active), as_of, lookback_days)
     tracked = int(max_items_tracked)
+    catalogs = rows.groupBy("advertiser_id").agg(F.approx_count_distinct("product_id").alias("products"))
+    largest = catalogs.agg(F.max("products")).first()[0] or 0
+    buckets = 1 + 2 * int(largest) // tracked
     sketch = F.expr(f"approx_top_k(product_id, {tracked}, {tracked})")
 
     def before(a, b):
@@ -102,16 +105,22 @@ def approx_top_products(
 
     best = F.slice(F.array_sort(F.col("_top"), before), 1, int(k))
     return (
-        rows.groupBy("advertiser_id")
+        rows.groupBy("advertiser_id", F.pmod(F.xxhash64("product_id"), F.lit(buckets)).alias("_bucket"))
         .agg(sketch.alias("_top"))
-        .select("advertiser_id", F.posexplode(best).alias("_pos", "_e"))
+        .select("advertiser_id", F.explode(best).alias("_e"))
         .select(
             "advertiser_id",
             F.col("_e.item").cast("string").alias("product_id"),
             F.col("_e.count").cast("bigint").alias("estimated_views"),
-            (F.col("_pos") + 1).cast("int").alias("ranking"),
-            F.lit(date_value(as_of)).alias("date"),
         )
+        .withColumn(
+            "ranking",
+            F.row_number().over(
+                Window.partitionBy("advertiser_id").orderBy(F.desc("estimated_views"), "product_id")
+            ),
+        )
+        .where(F.col("ranking") <= int(k))
+        .withColumn("date", F.lit(date_value(as_of)))
     )
 
 
@@ -124,7 +133,8 @@ def sampled_ctr_estimate(
     estimate is the sample's clicks over its impressions; ``ctr_stderr`` is
     the ratio estimator's standard error, ``sqrt((1 - f) * (c + r^2 * i)) / i``
     for ``c`` sampled clicks, ``i`` sampled impressions and estimate ``r``,
-    and ``ctr_low`` and ``ctr_high`` bound a 95% normal interval. Advertisers
+    and ``ctr_low`` and ``ctr_high`` bound a 95% score interval, which stays open
+    when no click was sampled and closes when everything was. Advertisers
     without a sampled impression have no estimate.
     """
     if not 0 < fraction <= 1:
@@ -140,6 +150,10 @@ def sampled_ctr_estimate(
     c = F.col("sampled_clicks").cast("double")
     se = F.sqrt(F.lit(1.0 - fraction) * (c + F.col("ctr_estimate") ** 2 * i)) / i
     z = 1.959963984540054  # two-sided 95% normal quantile
+    # The clicks expected in a sample vary by q / z^2 per click, so the bounds solve
+    # (clicks - x)^2 = q * x for x.
+    q = F.lit(z * z * (1.0 - fraction)) * (1 + F.col("ctr_estimate"))
+    half = F.sqrt(q * (c + q / 4))
     return (
         counts.where(F.col("sampled_impressions") > 0)
         .withColumn("ctr_estimate", rate)
@@ -151,8 +165,8 @@ def sampled_ctr_estimate(
             "sampled_clicks",
             "ctr_estimate",
             "ctr_stderr",
-            F.greatest(F.lit(0.0), F.col("ctr_estimate") - z * F.col("ctr_stderr")).alias("ctr_low"),
-            (F.col("ctr_estimate") + z * F.col("ctr_stderr")).alias("ctr_high"),
+            F.greatest(F.lit(0.0), (c + q / 2 - half) / i).alias("ctr_low"),
+            ((c + q / 2 + half) / i).alias("ctr_high"),
         )
     )
 

@@ -135,6 +135,45 @@ def top_ctr(
     return rank_by_ctr(ad_counts(windowed), k, run_date if run_date is not None else as_of)
 
 
+def smoothed_ctr(
+    ads: DataFrame,
+    active: DataFrame,
+    as_of,
+    lookback_days: int = 30,
+    k: int = 20,
+    strength: int = 100,
+) -> DataFrame:
+    """Each active advertiser's ``k`` products of highest CTR, shrunk towards its own rate.
+
+    A product's clicks and impressions are joined by ``strength`` impressions at the
+    advertiser's rate over all its products with impressions, so a product seen once
+    or twice ranks near that rate instead of at the top.
+    """
+    windowed = trailing_window(active_products(ads, active), as_of, lookback_days)
+    counts = ad_counts(windowed).where("impressions >= 1")
+    own = counts.groupBy("advertiser_id").agg(
+        F.sum("clicks").alias("_clicks"), F.sum("impressions").alias("_impressions")
+    )
+    # Whole numbers over whole numbers: equal fractions give equal scores, so they tie.
+    score = (F.col("clicks") * F.col("_impressions") + F.lit(strength) * F.col("_clicks")).cast("double") / (
+        F.col("impressions") + F.lit(strength)
+    )
+    rate = F.col("_clicks") / F.col("_impressions")
+    ranked = top_k_within(
+        counts.join(own, "advertiser_id").withColumn("_score", score), ["advertiser_id"], "_score", "product_id", k
+    )
+    return ranked.select(
+        "advertiser_id",
+        "product_id",
+        "impressions",
+        "clicks",
+        rate.alias("advertiser_ctr"),
+        ((F.col("clicks") + F.lit(strength) * rate) / (F.col("impressions") + F.lit(strength))).alias("smoothed_ctr"),
+        F.col("ranking").cast("int").alias("ranking"),
+        F.lit(date_value(as_of)).alias("date"),
+    )
+
+
 def all_time_view_counts(views: DataFrame, active: DataFrame) -> DataFrame:
     """Views of every active product over all dates; null dates count 0."""
     return view_counts(active_products(views, active))

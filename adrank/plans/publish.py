@@ -10,6 +10,7 @@ protection against two writers; run one writer per table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 from dataclasses import dataclass, field
 
@@ -72,9 +73,10 @@ def stage(spark: SparkSession, df: DataFrame, path: str, schema) -> DataFrame:
     """Write ``df`` once to a new staging folder of this run and read it back.
 
     Later steps read the staged rows instead of recomputing the plan, and a
-    failed step can be retried from them. The folder must not exist yet:
-    staging never replaces anything.
+    failed step can be retried from them. Each attempt gets a folder of its own
+    under ``path``, so a retry meets nothing of an earlier one.
     """
+    path = f"{path}/{uuid.uuid4().hex}"
     df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
