@@ -333,24 +333,28 @@ def active_ad_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def quarantine_invalid_events_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    """Classify every event row once and return the rows set aside, with their reason.
+def quarantine_invalid_events_job(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, lookback_days=LOOKBACK_DAYS, k=TOP_K
+) -> DataFrame:
+    """Set unusable event rows aside, rank the valid ones, and return the quarantine.
 
-    The classified rows are written in one pass, partitioned by outcome and
-    source: the ``outcome=valid`` partitions are the clean input of the
-    models, every other outcome is the quarantine.
+    The run's folder then holds ``quarantine`` with each row's reason, the valid
+    ``product_views`` and ``ads_views``, and the ``recommendations`` built from them.
     """
     views, ads, active = _events(spark, tables_dir)
-    target = f"{new_work_dir(spark, 'quarantine')}/classified"
-    classified = quality.classify_all(views, ads, active, as_of).withColumn(
-        "outcome", F.coalesce(F.col("reason"), F.lit(quality.VALID))
-    )
-    classified.write.partitionBy("outcome", "source").parquet(target)
-    return (
-        spark.read.parquet(target)
-        .where(F.col("outcome") != F.lit(quality.VALID))
-        .select("source", "advertiser_id", "product_id", "type", "date", "reason")
+    work = new_work_dir(spark, "quarantine")
+    quarantine = quality.quarantine_invalid_events(views, ads, active, as_of)
+    quarantine.write.parquet(f"{work}/quarantine")
+    valid = {}
+    for name, events in (("product_views", views), ("ads_views", ads)):
+        path = f"{work}/{name}.parquet"
+        publish.write_partitioned(quality.valid_events(events, active, as_of), path)
+        valid[name] = read_table(spark, work, name)
+    snapshot = pipeline.daily_snapshot(
+        valid["product_views"], valid["ads_views"], active, as_of, lookback_days, k
     )
+    publish.write_partitioned(snapshot, f"{work}/recommendations")
+    return spark.read.schema(quarantine.schema).parquet(f"{work}/quarantine")
 
 
 def event_quality_summary_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -471,31 +475,26 @@ def streaming_daily_view_counts_job(spark: SparkSession, tables_dir: str) -> Dat
     """Stream the view log into the daily view-count table; return it once caught up."""
     work = new_work_dir(spark, "stream-daily-views")
     active = read_table(spark, tables_dir, "advertiser_ids")
-    counts = stream_counts.active_daily_views(_view_stream(spark, tables_dir), active)
-    target = f"{work}/daily_views"
+    table = f"{work}/daily_views"
     run_until_caught_up(
-        stream_counts.start_daily_counts(
-            spark, counts, target, f"{work}/checkpoint", f"{work}/staging"
+        stream_counts.start_daily_views(
+            spark, _view_stream(spark, tables_dir), active, table, f"{work}/checkpoint"
         )
     )
-    columns = "advertiser_id string, product_id string, date date, views long"
-    return spark.read.schema(columns).parquet(target).select("advertiser_id", "product_id", "date", "views")
+    return stream_counts.read_daily_views(spark, table)
 
 
 def streaming_daily_ad_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the ad log into the daily impression and click table; return it once caught up."""
     work = new_work_dir(spark, "stream-daily-ads")
     active = read_table(spark, tables_dir, "advertiser_ids")
-    counts = stream_counts.active_daily_ad_counts(_ads_stream(spark, tables_dir), active)
-    target = f"{work}/daily_ad_counts"
+    table = f"{work}/daily_ad_counts"
     run_until_caught_up(
-        stream_counts.start_daily_counts(
-            spark, counts, target, f"{work}/checkpoint", f"{work}/staging"
+        stream_counts.start_daily_ad_counts(
+            spark, _ads_stream(spark, tables_dir), active, table, f"{work}/checkpoint"
         )
     )
-    return spark.read.parquet(target).select(
-        "advertiser_id", "product_id", "date", "impressions", "clicks"
-    )
+    return stream_counts.read_daily_ad_counts(spark, table)
 
 
 def streaming_top_products_job(

@@ -100,15 +100,17 @@ def _followed_recommendations(
         .groupBy("date", *PRODUCT_KEY, "model")
         .agg(F.min("ranking").alias("best_ranking"))
     )
-    products = recommended.select(*PRODUCT_KEY).distinct()
-    daily = _summed(
-        _measures(
-            known_product_day(views).join(products, PRODUCT_KEY, "left_semi"),
-            known_product_day(ads).join(products, PRODUCT_KEY, "left_semi"),
-            [*PRODUCT_KEY, "date"],
-        ),
-        [*PRODUCT_KEY, "date"],
+    # Only events after the first and within reach of the last recommendation can follow one.
+    span = recommended.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    following = F.col("date").between(
+        span.select(F.date_add("first", 1)).scalar(), span.select(F.date_add("last", follow_days)).scalar()
+    )
+    keys = [*PRODUCT_KEY, "date"]
+    counted = _summed(
+        _measures(known_product_day(views).where(following), known_product_day(ads).where(following), keys), keys
     )
+    # Counted before the join, so that a hot product brings one row per day to it.
+    daily = counted.join(recommended.select(*PRODUCT_KEY).distinct(), PRODUCT_KEY, "left_semi")
     # Gathering each product's daily rows first lets the copies be summed in
     # the task that made them.
     spread = daily.repartition(*PRODUCT_KEY).withColumn(
@@ -138,8 +140,8 @@ def recommendation_followup(
     """Views, impressions and clicks each recommended product got in the days after.
 
     An event dated ``t`` counts for a recommendation dated ``d`` when
-    ``d < t <= d + follow_days``. Events are counted per product and day,
-    limited to recommended products, then each daily count is copied to the
+    ``d < t <= d + follow_days``. Events are counted per product and day, the
+    recommended products' counts are kept, and each is copied to the
     ``follow_days`` recommendation dates it can follow and joined on the full
     key: a bounded fan-out, not a range join. No active-list filter applies.
     """

@@ -11,7 +11,7 @@ active filter, the date window and the counts are one lazy plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.columns import click_through_rate, date_value
@@ -216,23 +216,17 @@ def top_products_cutoff_ties(
     which product makes the list.
     """
     counts = window_view_counts(views, active, as_of, lookback_days)
-    sizes = counts.groupBy("advertiser_id").agg(F.count(F.lit(1)).alias("products"))
-    edge = (
-        top_k_within(counts, ["advertiser_id"], "product_views", "product_id", k + 1)
-        .where(F.col("ranking") >= k)
+    # Products per distinct count: far fewer rows than products, and enough to find the cutoff.
+    levels = counts.groupBy("advertiser_id", "product_views").agg(F.count(F.lit(1)).alias("_products"))
+    down = Window.partitionBy("advertiser_id").orderBy(F.desc("product_views"))
+    reached = F.col("_reached") >= k
+    return (
+        levels.withColumn("_reached", F.sum("_products").over(down))
         .groupBy("advertiser_id")
         .agg(
-            F.max(F.when(F.col("ranking") == k, F.col("product_views"))).alias("views_at_cutoff"),
-            F.max(F.when(F.col("ranking") == k + 1, F.col("product_views"))).alias("next_views"),
-        )
-    )
-    return (
-        sizes.where(F.col("products") > k)
-        .join(edge, "advertiser_id", "inner")
-        .select(
-            "advertiser_id",
-            "products",
-            "views_at_cutoff",
-            (F.col("next_views") == F.col("views_at_cutoff")).alias("tied_across_cutoff"),
+            F.max("_reached").alias("products"),
+            F.max(F.when(reached, F.col("product_views"))).alias("views_at_cutoff"),
+            (F.min(F.when(reached, F.col("_reached"))) > k).alias("tied_across_cutoff"),
         )
+        .where(F.col("products") > k)
     )

@@ -4,8 +4,11 @@ The model estimates the probability that an ad event is a click. With a
 product feature per advertiser it behaves like a click-through rate shrunk
 towards the advertiser's and weekday's rates, which ranks low-volume
 products more soundly than a raw ratio. Training is Spark ML's distributed
-logistic regression; features are hashed into a fixed-size vector, so the
-model's size does not grow with the catalog.
+logistic regression over counted events: events with the same features and
+label are one weighted example, so a pass of the fit reads a few rows per
+product, however many events there are. Features are hashed into a vector
+sized from the number of products, so that few of them share a coefficient;
+the driver holds the coefficients, about 32 bytes per product and copy.
 """
 
 from __future__ import annotations
@@ -46,10 +49,20 @@ def click_examples(ads: DataFrame, active: DataFrame) -> DataFrame:
     return _with_features(labelled, F.dayofweek("date"))
 
 
+def weighted_examples(examples: DataFrame) -> DataFrame:
+    """One row per distinct features and label, with the number of ``events`` behind it."""
+    return examples.groupBy(*FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("events"))
+
+
+def feature_count(products: int) -> int:
+    """Length of the hashed vector: a power of two, at least 2^18 and four slots per product."""
+    return 1 << max(18, (4 * products - 1).bit_length())
+
+
 def train_click_model(
     examples: DataFrame, num_features: int = 1 << 18, reg_param: float = 0.01, max_iter: int = 10
 ) -> PipelineModel:
-    """Fit the hashed-feature logistic regression on labelled examples.
+    """Fit the hashed-feature logistic regression on weighted examples.
 
     Few iterations act as early stopping: on the event logs the held-out AUC
     peaks near ten iterations and falls as the fit chases per-product noise.
@@ -59,16 +72,16 @@ def train_click_model(
         categoricalCols=FEATURES,
     )
     model = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
+        featuresCol="features", labelCol="label", weightCol="events", regParam=reg_param, maxIter=max_iter,
         elasticNetParam=0.0, standardization=False,
     )
     return Pipeline(stages=[hasher, model]).fit(examples)
 
 
 def holdout_auc(model: PipelineModel, examples: DataFrame) -> float:
-    """Area under the ROC curve of the model on held-out examples."""
+    """Area under the ROC curve of the model on held-out weighted examples."""
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
+        rawPredictionCol="rawPrediction", labelCol="label", weightCol="events", metricName="areaUnderROC"
     )
     return evaluator.evaluate(model.transform(examples))
 
@@ -92,8 +105,8 @@ def learned_click_propensity(
     impressions and clicks, the predicted probability and the held-out AUC.
 
     With ``negative_fraction`` below 1, training keeps every click and that
-    share of the impressions, which shrinks the largest pass of the fit on
-    very large logs; predicted probabilities are then corrected back to the
+    share of the impressions, so fewer events are counted for the fit on very
+    large logs; predicted probabilities are then corrected back to the
     full impression rate (``p = f q / (1 - q + f q)`` for a sampled-model
     probability ``q``), so they stay calibrated and the ranking is unchanged.
     Evaluation and scoring always use every row.
@@ -111,8 +124,9 @@ def learned_click_propensity(
     if negative_fraction < 1:
         keep = (F.col("label") == 1.0) | (F.rand(seed) < F.lit(negative_fraction))
         train = train.where(keep)
-    model = train_click_model(train)
-    auc = holdout_auc(model, test)
+    catalog = examples.agg(F.approx_count_distinct("product_key")).first()[0]
+    model = train_click_model(weighted_examples(train), feature_count(catalog))
+    auc = holdout_auc(model, weighted_examples(test))
 
     products = (
         examples.groupBy("advertiser_id", "product_id")

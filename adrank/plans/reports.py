@@ -102,17 +102,11 @@ def recommendation_stats(recs: DataFrame, lookback_days: int = 7) -> DataFrame:
             )
         ).alias("product_overlapping")
     )
-    # The dates and the overlap are global aggregates of one row each, read
-    # as scalar subqueries beside the advertiser count.
-    return total_advertisers(recs).select(
-        "total_advertisers",
-        F.coalesce(dates.scalar(), F.array().cast("array<string>")).alias("available_dates"),
-        F.coalesce(
-            overlap.scalar(),
-            F.array().cast(
-                "array<struct<date:string,advertiser_id:string,qty_product_overlapping:bigint>>"
-            ),
-        ).alias("product_overlapping"),
+    # The overlap is one row already; the two small values join it as scalar subqueries.
+    return overlap.select(
+        total_advertisers(recs).scalar().alias("total_advertisers"),
+        dates.scalar().alias("available_dates"),
+        "product_overlapping",
     )
 
 

@@ -1,9 +1,8 @@
 """Top products kept current as events stream in.
 
 The stream maintains the window's daily counts (see ``counts``); after each
-micro-batch the ranking is recomputed from that table, which holds at most
-one row per product and day of the window, and the ranking table is
-replaced. The final ranking equals the batch model over the same rows.
+micro-batch the ranking is recomputed from that table, not from the events,
+and the ranking table is replaced. The final ranking equals the batch model over the same rows.
 """
 
 from __future__ import annotations
@@ -17,7 +16,12 @@ from adrank.plans.models import (
     window_ad_counts_from_daily,
     window_view_counts_from_daily,
 )
-from adrank.streaming.counts import active_daily_ad_counts, active_daily_views, start_daily_counts
+from adrank.streaming.counts import (
+    read_daily_ad_counts,
+    read_daily_views,
+    start_daily_ad_counts,
+    start_daily_views,
+)
 
 
 def start_streaming_top_products(
@@ -32,14 +36,14 @@ def start_streaming_top_products(
 ):
     """Keep ``{work}/top_products`` equal to the top ``k`` by views over the window."""
     daily, top = f"{work}/daily_views", f"{work}/top_products"
-    counts = active_daily_views(views_stream.where(in_window(as_of, lookback_days)), active)
+    windowed = views_stream.where(in_window(as_of, lookback_days))
 
     def refresh(batch_id: int) -> None:
-        totals = window_view_counts_from_daily(spark.read.parquet(daily), active, as_of, lookback_days)
+        totals = window_view_counts_from_daily(read_daily_views(spark, daily), active, as_of, lookback_days)
         rank_by_views(totals, k, as_of).write.mode("overwrite").parquet(top)
 
-    return start_daily_counts(
-        spark, counts, daily, f"{work}/checkpoint", f"{work}/staging", refresh, available_now
+    return start_daily_views(
+        spark, windowed, active, daily, f"{work}/checkpoint", refresh, available_now
     )
 
 
@@ -55,12 +59,12 @@ def start_streaming_top_ctr(
 ):
     """Keep ``{work}/top_ctr`` equal to the top ``k`` by CTR over the window."""
     daily, top = f"{work}/daily_ad_counts", f"{work}/top_ctr"
-    counts = active_daily_ad_counts(ads_stream.where(in_window(as_of, lookback_days)), active)
+    windowed = ads_stream.where(in_window(as_of, lookback_days))
 
     def refresh(batch_id: int) -> None:
-        totals = window_ad_counts_from_daily(spark.read.parquet(daily), active, as_of, lookback_days)
+        totals = window_ad_counts_from_daily(read_daily_ad_counts(spark, daily), active, as_of, lookback_days)
         rank_by_ctr(totals, k, as_of).write.mode("overwrite").parquet(top)
 
-    return start_daily_counts(
-        spark, counts, daily, f"{work}/checkpoint", f"{work}/staging", refresh, available_now
+    return start_daily_ad_counts(
+        spark, windowed, active, daily, f"{work}/checkpoint", refresh, available_now
     )

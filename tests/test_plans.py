@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from adrank import jobs
+from adrank.plans import propensity
 
 
 def _plan(df, capsys) -> str:
@@ -74,3 +75,26 @@ def test_date_partitioned_log_prunes_partitions(spark, sf, scratch, capsys):
     plan = _plan(models.top_products(views, active, "2026-04-30", 30, 20), capsys)
     assert "PartitionFilters: [isnotnull(date" in plan
     assert "(date#" in plan and ">= 2026-03-31" in plan
+
+
+def test_cutoff_ties_read_the_view_log_once(spark, sf, capsys):
+    plan = _plan(jobs.top_products_cutoff_ties_job(spark, sf), capsys)
+    assert plan.count("ReadSchema: struct<advertiser_id:string,product_id:string,date:date>") == 1
+
+
+def test_followup_counts_events_before_joining_them(spark, sf):
+    plan = jobs.recommendation_followup_job(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum(views" in plan[plan.index("LeftSemi"):]
+    # Only days that can follow a recommendation are read.
+    assert "date_add(" in plan
+
+
+def test_statistics_keep_the_overlap_out_of_subqueries(spark, sf):
+    plan = jobs.recommendation_stats_job(spark, sf)._jdf.queryExecution().optimizedPlan()
+    assert plan.output().apply(2).name() == "product_overlapping"
+    assert "collect_list(struct(" in "".join(plan.toString().splitlines()[:2])
+
+
+@pytest.mark.parametrize("products, slots", [(0, 1 << 18), (1 << 16, 1 << 18), ((1 << 16) + 1, 1 << 19)])
+def test_click_features_grow_with_the_catalog(products, slots):
+    assert propensity.feature_count(products) == slots

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from adrank import schemas
@@ -39,23 +41,67 @@ def test_daily_counts_survive_a_restart(spark, data_dir, scratch):
     first, second = views.randomSplit([0.5, 0.5], seed=5)
     landing = f"{scratch}/landing"
     _land_in_pieces(first, landing, 3)
-    target, checkpoint, staging = f"{scratch}/daily", f"{scratch}/cp", f"{scratch}/st"
+    table, checkpoint = f"{scratch}/daily", f"{scratch}/cp"
 
     def run():
         stream = event_stream(spark, landing, schemas.PRODUCT_VIEWS, max_files_per_trigger=2)
-        run_until_caught_up(
-            counts.start_daily_counts(
-                spark, counts.active_daily_views(stream, active), target, checkpoint, staging
-            )
-        )
+        run_until_caught_up(counts.start_daily_views(spark, stream, active, table, checkpoint))
 
     run()
     _land_in_pieces(second, landing, 2)
     run()
     run()
-    got = spark.read.parquet(target).select("advertiser_id", "product_id", "date", "views")
     expected = daily_view_counts(active_only(views, active))
-    assert collect_sorted(got) == collect_sorted(expected)
+    assert collect_sorted(counts.read_daily_views(spark, table)) == collect_sorted(expected)
+
+
+def test_daily_counts_are_exact_after_a_batch_fails_midway(spark, data_dir, scratch):
+    views, _, active = _tables(spark, data_dir)
+    landing, table, checkpoint = f"{scratch}/landing", f"{scratch}/daily", f"{scratch}/cp"
+    _land_in_pieces(views, landing, 3)
+
+    def run(after=None):
+        stream = event_stream(spark, landing, schemas.PRODUCT_VIEWS, max_files_per_trigger=1)
+        run_until_caught_up(counts.start_daily_views(spark, stream, active, table, checkpoint, after))
+
+    def fail_once_stored(batch_id):
+        if batch_id == 1:
+            raise RuntimeError("stopped after the counts were stored, before the batch was committed")
+
+    with pytest.raises(StreamingQueryException):
+        run(fail_once_stored)
+    run()
+    expected = collect_sorted(daily_view_counts(active_only(views, active)))
+    assert collect_sorted(counts.read_daily_views(spark, table)) == expected
+
+
+def test_compacted_counts_carry_on_with_the_same_checkpoint(spark, data_dir, scratch):
+    views, _, active = _tables(spark, data_dir)
+    landing, checkpoint = f"{scratch}/landing", f"{scratch}/cp"
+    first, second = views.randomSplit([0.5, 0.5], seed=5)
+
+    def run(table):
+        stream = event_stream(spark, landing, schemas.PRODUCT_VIEWS, max_files_per_trigger=2)
+        run_until_caught_up(counts.start_daily_views(spark, stream, active, table, checkpoint))
+
+    _land_in_pieces(first, landing, 3)
+    run(f"{scratch}/daily")
+    counts.compact(spark, f"{scratch}/daily", f"{scratch}/compacted", schemas.DAILY_VIEWS)
+    batches = spark.read.parquet(f"{scratch}/compacted").select("batch_id").distinct()
+    assert batches.count() == 2
+    _land_in_pieces(second, landing, 2)
+    run(f"{scratch}/compacted")
+    expected = collect_sorted(daily_view_counts(active_only(views, active)))
+    assert collect_sorted(counts.read_daily_views(spark, f"{scratch}/compacted")) == expected
+
+
+def test_a_stream_without_rows_gives_an_empty_table(spark, scratch):
+    landing, table = f"{scratch}/landing", f"{scratch}/daily"
+    spark.createDataFrame([], schemas.ADS_VIEWS).write.parquet(landing)
+    active = spark.createDataFrame([("A",)], schemas.ADVERTISER_IDS)
+    stream = event_stream(spark, landing, schemas.ADS_VIEWS)
+    run_until_caught_up(counts.start_daily_ad_counts(spark, stream, active, table, f"{scratch}/cp"))
+    assert counts.read_daily_ad_counts(spark, table).count() == 0
 
 
 def test_streaming_top_products_equals_batch_model(spark, data_dir, scratch):
