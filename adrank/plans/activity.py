@@ -109,7 +109,8 @@ def _followed_recommendations(
     counted = _summed(
         _measures(known_product_day(views).where(following), known_product_day(ads).where(following), keys), keys
     )
-    # Counted before the join, so that a hot product brings one row per day to it.
+    # Counted before the join, so that a hot product brings one row per day to a shuffled
+    # one; where the products are few enough to broadcast, Spark filters the events first.
     daily = counted.join(recommended.select(*PRODUCT_KEY).distinct(), PRODUCT_KEY, "left_semi")
     # Gathering each product's daily rows first lets the copies be summed in
     # the task that made them.

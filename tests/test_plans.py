@@ -82,8 +82,13 @@ def test_cutoff_ties_read_the_view_log_once(spark, sf, capsys):
     assert plan.count("ReadSchema: struct<advertiser_id:string,product_id:string,date:date>") == 1
 
 
-def test_followup_counts_events_before_joining_them(spark, sf):
-    plan = jobs.recommendation_followup_job(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+def test_followup_counts_events_before_a_shuffled_join(spark, sf):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.recommendation_followup_job(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "sum(views" in plan[plan.index("LeftSemi"):]
     # Only days that can follow a recommendation are read.
     assert "date_add(" in plan
