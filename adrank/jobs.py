@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from adrank import schemas
 from adrank.operators.aggregates import daily_ad_counts, daily_view_counts
 from adrank.operators.filters import active_only, latest_snapshot, recent_snapshots
-from adrank.plans import activity, approx, models, pipeline, propensity, publish, quality, reports
+from adrank.plans import activity, approx, evaluation, models, pipeline, propensity, publish, quality, reports
 from adrank.plans.publish import import_published
 from adrank.session import new_work_dir
 from adrank.sources.csv import read_csv, write_csv
@@ -36,6 +36,8 @@ TOP_K = 20  # products kept per advertiser and model
 REPORT_LOOKBACK_DAYS = 7  # report window: newest date - 7 .. newest, 8 dates
 BACKFILL_START = "2026-04-01"  # first run date of the catch-up range
 BACKFILL_END = "2026-04-30"  # last run date of the catch-up range
+BACKTEST_LOOKBACKS = (7, 14, 30)  # model windows compared by the backtest
+BACKTEST_END = "2026-04-23"  # last run date with a full week of traffic after it
 EXAMPLE_ADVERTISER = "KY16VZ37QVQ0ZYVPBDV2"  # advertiser looked up by the serving jobs
 EXAMPLE_MODEL = "top_ctr"  # model served by the latest-recommendations job
 
@@ -585,3 +587,57 @@ def idle_listed_advertisers_job(
     """Listed advertisers without a usable event in the window, with their newest event date."""
     views, ads, active = _events(spark, tables_dir)
     return quality.idle_listed_advertisers(views, ads, active, as_of, lookback_days)
+
+
+def publish_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the staged batch and, as a scheduler's retry, publish it again; return the audit table."""
+    work = new_work_dir(spark, "publish-audit")
+    target = _published_copy(spark, tables_dir, work)
+    batch = read_table(spark, tables_dir, "staged_recommendations")
+    publish.publish_with_audit(spark, batch, target, f"{work}/staging", f"{work}/audit")
+    return publish.publish_with_audit(spark, batch, target, f"{work}/staging", f"{work}/audit")
+
+
+def repair_recommendations_job(spark: SparkSession, tables_dir: str, k=TOP_K) -> DataFrame:
+    """Write the published table without unusable rows, repeats and gaps; return it.
+
+    The unusable rows are kept in a quarantine table beside it.
+    """
+    recs = _recs(spark, tables_dir)
+    work = new_work_dir(spark, "repair")
+    recs.where(~publish.servable()).write.parquet(f"{work}/quarantine")
+    import_published(publish.repaired(recs, k), f"{work}/recommendations")
+    return publish.read_published(spark, f"{work}/recommendations")
+
+
+def lateness_allowance_job(spark: SparkSession, tables_dir: str, longest=14) -> DataFrame:
+    """Views that a stream would keep and lose by the days it waits before closing a day."""
+    arrivals = read_table(spark, tables_dir, "view_arrivals")
+    return evaluation.lateness_allowance(arrivals, read_table(spark, tables_dir, "advertiser_ids"), longest)
+
+
+def late_view_corrections_job(
+    spark: SparkSession,
+    tables_dir: str,
+    start=BACKFILL_START,
+    end=BACKFILL_END,
+    lookback_days=LOOKBACK_DAYS,
+    k=TOP_K,
+) -> DataFrame:
+    """Places in past view rankings that changed once late views had arrived."""
+    arrivals = read_table(spark, tables_dir, "view_arrivals")
+    active = read_table(spark, tables_dir, "advertiser_ids")
+    return evaluation.late_view_corrections(arrivals, active, start, end, lookback_days, k)
+
+
+def lookback_backtest_job(
+    spark: SparkSession,
+    tables_dir: str,
+    start=BACKFILL_START,
+    end=BACKTEST_END,
+    follow_days=7,
+    k=TOP_K,
+) -> DataFrame:
+    """Share of the next week's traffic that the models' picks catch, by lookback window."""
+    views, ads, active = _events(spark, tables_dir)
+    return evaluation.lookback_backtest(views, ads, active, BACKTEST_LOOKBACKS, start, end, follow_days, k)

@@ -14,12 +14,13 @@ import uuid
 from functools import reduce
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from adrank import schemas
 from adrank.functions.columns import date_value
+from adrank.operators.ranking import top_k_within
 
 
 def read_published(spark: SparkSession, path: str, schema=schemas.RECOMMENDATIONS) -> DataFrame:
@@ -67,6 +68,7 @@ class PublishReport:
 
     dates: list[dt.date] = field(default_factory=list)
     refused_rows: int = 0
+    added_rows: int = 0
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str, schema) -> DataFrame:
@@ -112,7 +114,45 @@ def publish_by_date(
     empty = staged.limit(0).drop("date")
     for day in missing:
         empty.write.mode("overwrite").parquet(f"{target}/date={day.isoformat()}")
-    return PublishReport(dates=sorted(set(present) | set(missing)), refused_rows=refused_rows)
+    return PublishReport(
+        dates=sorted(set(present) | set(missing)),
+        refused_rows=refused_rows,
+        added_rows=sum(r["count"] for r in summary) - refused_rows,
+    )
+
+
+def publish_with_audit(spark: SparkSession, batch: DataFrame, target: str, staging: str, audit: str) -> DataFrame:
+    """Publish ``batch`` by date and append what the run did to the table ``audit``; return that table.
+
+    Runs are numbered from 1. The entry is written after the publish, so a run
+    stopped in between leaves none and its retry is counted as the run.
+    """
+    dates = batch.where(F.col("date").isNotNull()).select("date").distinct()
+    removed = read_published(spark, target).join(dates, "date", "left_semi").count()
+    report = publish_by_date(spark, batch, target, staging)
+    earlier = _read_or_create(spark, audit, schemas.PUBLISH_AUDIT).agg(F.max("run")).first()[0] or 0
+    entry = (earlier + 1, report.dates, removed, report.added_rows, report.refused_rows)
+    spark.createDataFrame([entry], schemas.PUBLISH_AUDIT).coalesce(1).write.mode("append").parquet(audit)
+    return spark.read.schema(schemas.PUBLISH_AUDIT).parquet(audit)
+
+
+def servable() -> Column:
+    """Whether a published row has all its values and a known model label; never null."""
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in schemas.RECOMMENDATIONS.fieldNames()])
+    return complete & F.col("model").isin(schemas.MODEL_VIEWS, schemas.MODEL_CTR)
+
+
+def repaired(recs: DataFrame, k: int = 20) -> DataFrame:
+    """The servable rows of a published table, each product once and rankings without gaps.
+
+    A product keeps its smallest ranking per date, advertiser and model; the
+    rankings are then numbered anew from 1 in their old order, ties to the
+    smaller product id, and the first ``k`` stay. Repairing twice changes nothing.
+    """
+    group = ["date", "advertiser_id", "model"]
+    once = recs.where(servable()).groupBy(*group, "product_id").agg((-F.min("ranking").cast("bigint")).alias("_score"))
+    ranked = top_k_within(once, group, "_score", "product_id", k)
+    return ranked.withColumn("ranking", F.col("ranking").cast("int")).select(*schemas.RECOMMENDATIONS.fieldNames())
 
 
 def _read_or_create(spark: SparkSession, path: str, schema) -> DataFrame:

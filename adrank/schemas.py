@@ -5,12 +5,14 @@ source; dates are calendar days without a time of day.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 ADVERTISER_IDS = StructType([StructField("advertiser_id", StringType())])
@@ -23,6 +25,9 @@ PRODUCT_VIEWS = StructType(
     ]
 )
 
+# The view log with the time at which each row reached it.
+VIEW_ARRIVALS = StructType([StructField("arrived_at", TimestampNTZType()), *PRODUCT_VIEWS.fields])
+
 ADS_VIEWS = StructType(
     [
         StructField("advertiser_id", StringType()),
@@ -50,6 +55,17 @@ BEST_PRODUCTS = StructType(
     ]
 )
 
+# One row per publish run.
+PUBLISH_AUDIT = StructType(
+    [
+        StructField("run", IntegerType()),
+        StructField("dates_replaced", ArrayType(DateType())),
+        StructField("rows_removed", LongType()),
+        StructField("rows_added", LongType()),
+        StructField("rows_refused", LongType()),
+    ]
+)
+
 DAILY_VIEWS = StructType(
     [
         StructField("advertiser_id", StringType()),
@@ -62,6 +78,7 @@ DAILY_VIEWS = StructType(
 TABLES = {
     "advertiser_ids": ADVERTISER_IDS,
     "product_views": PRODUCT_VIEWS,
+    "view_arrivals": VIEW_ARRIVALS,
     "ads_views": ADS_VIEWS,
     "recommendations": RECOMMENDATIONS,
     "staged_recommendations": RECOMMENDATIONS,
