@@ -24,17 +24,20 @@ def write_daily_view_counts(views: DataFrame, target: str) -> None:
 
 
 def refresh_daily_view_counts(
-    spark: SparkSession, views: DataFrame, target: str, staging: str, first, last
+    spark: SparkSession, views: DataFrame, target: str, staging: str, first, last=None
 ) -> DataFrame:
-    """Recount the days ``first .. last`` from the log and upsert them into ``target``.
+    """Recount the days from ``first`` on, up to ``last`` if given, and upsert them into ``target``.
 
     A key in both takes the new count, a new key is inserted and every other
     stored key stays. Running the same refresh twice changes nothing.
     Returns the stored table afterwards.
     """
-    start, end = date_value(first), date_value(last)
-    if start > end:
-        raise ValueError(f"first {start} is after last {end}")
-    recent = daily_view_counts(views.where(F.col("date").between(F.lit(start), F.lit(end))))
-    upsert_by_key(spark, recent, target, staging, DAILY_KEY)
+    start = date_value(first)
+    recent = views.where(F.col("date") >= F.lit(start))
+    if last is not None:
+        end = date_value(last)
+        if start > end:
+            raise ValueError(f"first {start} is after last {end}")
+        recent = recent.where(F.col("date") <= F.lit(end))
+    upsert_by_key(spark, daily_view_counts(recent), target, staging, DAILY_KEY)
     return spark.read.parquet(target).select("advertiser_id", "product_id", "date", "views")
