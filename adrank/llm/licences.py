@@ -1,18 +1,21 @@
-"""Licence notices in texts: a trained paragraph classifier, confirmed by templates.
+"""Licence notices in texts: a trained classifier, confirmed by templates.
 
 Two logistic regressions over hashed words and word pairs do the work. The first
-tells licences from ordinary paragraphs and runs over the whole corpus as a sum of
+tells licences from ordinary text and runs over the whole corpus as a sum of
 weights; the second names the family of what the first one found. They are trained
-on notices of each family and on a bounded sample of the corpus's own paragraphs.
-The least probability of a licence is calibrated on sample paragraphs not trained
-on. A family is confirmed when enough of the paragraph's words and word pairs
-occur in that family's notices; otherwise the licence is unknown.
+on notices of each family and on a bounded sample of the corpus's own sentences.
+Every sentence is scored in overlapping windows of a few words, so a notice is
+found wherever it stands in a text, and only the words around it are named.
+The least probability of a licence is calibrated on sentences not trained on. A
+family is confirmed when enough of the notice's words and word pairs occur in
+that family's notices; otherwise the licence is unknown.
 
 Everything here is built from DataFrame and Spark ML operations.
 """
 
 from __future__ import annotations
 
+import re
 from itertools import product
 from typing import NamedTuple
 
@@ -28,6 +31,10 @@ FALSE_ALARMS = 0.001
 CONFIRMED_SHARE = 0.5
 LEAST_SHARE = 0.2
 SLOTS = 1 << 12
+WINDOW = 8
+STEP = 2
+# Words kept after the last known pair: the name of a licence that isn't listed may stand there.
+NAME_WORDS = 3
 
 # Names under which notices cite each family.
 NAMES = {
@@ -93,15 +100,14 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")), " ")
 
 
-def _terms(text: Column) -> Column:
+def _pairs(words: Column) -> Column:
+    """Each word with the one after it, as texts; the last word stands alone."""
+    return F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.concat_ws(" ", words[i], F.get(words, i + 1)))
+
+
+def _terms(words: Column) -> Column:
     """Single words and word pairs as texts."""
-    return F.transform(
-        F.array(_words(text)),
-        lambda words: F.concat(
-            words,
-            F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.concat_ws(" ", words[i], F.get(words, i + 1))),
-        ),
-    )[0]
+    return F.concat(words, _pairs(words))
 
 
 def _slots(words: Column, i: Column) -> tuple[Column, Column]:
@@ -116,39 +122,77 @@ def _hashed(rows: DataFrame) -> DataFrame:
     return HashingTF(inputCol="slots", outputCol="features", numFeatures=2 * SLOTS).transform(rows)
 
 
-def _features(paragraphs: DataFrame) -> DataFrame:
-    """Add ``features``, how often each slot occurs in ``paragraph``."""
-    slots = F.transform(
-        F.array(_words(F.col("paragraph"))),
-        lambda words: F.flatten(
-            F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array(*_slots(words, i)).cast("array<string>"))
-        ),
-    )[0]
-    return _hashed(paragraphs.withColumn("slots", slots))
+def _features(pieces: DataFrame) -> DataFrame:
+    """Add ``features``, how often each slot occurs in ``words``."""
+    slots = F.flatten(
+        F.transform(
+            F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.array(*_slots(F.col("words"), i)).cast("array<string>")
+        )
+    )
+    return _hashed(pieces.withColumn("slots", slots))
+
 
+def _starts(words: Column) -> Column:
+    """Places from 1 at which windows start; the last window reaches the end."""
+    return F.sequence(F.lit(1), F.greatest(F.size(words) - WINDOW + STEP, F.lit(1)), F.lit(STEP))
 
-def _chance(text: Column, weights: list[float], bias: float) -> Column:
-    """Probability of a licence: the logistic function of the summed weights."""
+
+def _chances(words: Column, weights: list[float], bias: float) -> Column:
+    """Probability of a licence in each window: the logistic function of its summed weights."""
     table = F.lit(weights)
 
-    def add(words):
-        def step(total, i):
+    def scores(words):
+        def score(i):
             one, pair = _slots(words, i)
-            return total + table[one] + table[pair]
+            return table[one] + table[pair]
+
+        return F.transform(F.sequence(F.lit(0), F.size(words) - 1), score)
+
+    def windows(scores):
+        return F.transform(
+            _starts(scores),
+            lambda at: 1 / (1 + F.exp(-F.aggregate(F.slice(scores, at, WINDOW), F.lit(bias), lambda total, x: total + x))),
+        )
+
+    # One-element arrays bind the words and their scores, which would otherwise be computed for each use.
+    return F.transform(F.transform(F.array(words), scores), windows)[0]
+
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(words) - 1), F.lit(bias), step)
+def _runs(chances: Column, least: float) -> Column:
+    """First and last window of each run of overlapping windows that reach the bound."""
+    hits = F.filter(F.transform(chances, lambda c, i: F.when(c >= least, i)), lambda i: i.isNotNull())
 
-    return 1 / (1 + F.exp(-F.transform(F.array(_words(text)), add)[0]))
+    def add(runs, i):
+        last = F.get(runs, F.size(runs) - 1)
+        joined = F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(F.struct(last["first"].alias("first"), i.alias("last"))))
+        apart = F.concat(runs, F.array(F.struct(i.alias("first"), i.alias("last"))))
+        return F.when((F.size(runs) > 0) & ((i - last["last"]) * STEP < WINDOW), joined).otherwise(apart)
 
+    return F.aggregate(hits, F.array().cast("array<struct<first: int, last: int>>"), add)
 
-def _paragraphs(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """Lines with words: ``doc_id``, ``line`` (from 0) and ``paragraph``."""
+
+def _trimmed(words: Column, pairs: Column) -> Column:
+    """The words from the first known pair to a few after the last one; none without a pair."""
+    known = F.transform(_pairs(words), lambda p: F.array_contains(pairs, p))
+    first = F.array_position(known, True).cast("int")
+    last = F.size(words) - F.array_position(F.reverse(known), True).cast("int") + 2
+    return F.when(first > 0, F.slice(words, first, last + NAME_WORDS - first + 1))
+
+
+def _sentences(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """Sentences with words: ``doc_id``, ``line`` (from 0) and ``sentence``. They end with their line."""
     return (
         docs.select(F.col(id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "paragraph"))
-        .where(F.col("paragraph").rlike(r"[\p{L}\p{N}]"))
+        .select("doc_id", "line", F.explode(F.split("paragraph", r"(?<=[.!?;])\s+")).alias("sentence"))
+        .where(F.col("sentence").rlike(r"[\p{L}\p{N}]"))
     )
 
 
+def _ordinary(sentence: Column) -> Column:
+    """Whether a sentence has no word that licences use."""
+    return ~F.lower(sentence).rlike("licen[cs]e|warrant|redistribut")
+
+
 def _listed(spark: SparkSession, rows: list[tuple[str, str]], first: str, second: str) -> DataFrame:
     """A small table from literals."""
     structs = [F.struct(F.lit(a).alias(first), F.lit(b).alias(second)) for a, b in rows]
@@ -158,32 +202,56 @@ def _listed(spark: SparkSession, rows: list[tuple[str, str]], first: str, second
 def _template_terms(spark: SparkSession) -> DataFrame:
     """Each family's word pairs and words as one array."""
     return (
-        _listed(spark, _notices(), "family", "paragraph")
-        .select("family", F.explode(_terms(F.col("paragraph"))).alias("term"))
+        _listed(spark, _notices(), "family", "notice")
+        .select("family", _words(F.col("notice")).alias("words"))
+        .select("family", F.explode(_terms(F.col("words"))).alias("term"))
         .groupBy("family")
         .agg(F.collect_set("term").alias("template"))
     )
 
 
+def _known_pairs() -> list[str]:
+    """Word pairs of all notices."""
+    found = set()
+    for _, notice in _notices():
+        words = re.findall(r"[^\W_]+", notice.lower())
+        found.update(map(" ".join, zip(words, words[1:])))
+    return sorted(found)
+
+
 def train(docs: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS, false_alarms: float = FALSE_ALARMS) -> Model:
-    """Fit the classifier on the notices and the paragraphs of at most ``sample_texts`` texts.
+    """Fit the classifier on the notices and the sentences of at most ``sample_texts`` texts.
 
     Half of the sample trains the ordinary class. The other half sets the least
-    probability: at most the share ``false_alarms`` of its paragraphs reaches it.
-    Sample paragraphs that cite a licence are left out.
+    probability: about the share ``false_alarms`` of their sentences reaches it.
+    Sentences that cite a licence are left out of both.
     """
     spark = docs.sparkSession
-    sample = sampled(docs.select(F.col(text).alias("text")).where("text is not null"), ["text"], sample_texts)
+    texts = docs.select(F.col(text).alias("text")).where("text is not null")
+    sample = sampled(texts, ["text"], sample_texts)
     ordinary = written(
-        _paragraphs(sample.withColumnRenamed("sample_order", "id"), "id", "text")
-        .where(~F.lower("paragraph").rlike("licen[cs]e|warrant|redistribut"))
-        .select("doc_id", "paragraph"),
-        "ordinary-paragraphs",
+        _sentences(sample.where("sample_order % 2 = 0"), "sample_order", "text")
+        .where(_ordinary(F.col("sentence")))
+        .select("doc_id", _words(F.col("sentence")).alias("words"))
+        .select(
+            "doc_id",
+            F.explode(
+                F.transform(F.sequence(F.lit(1), F.size("words"), F.lit(WINDOW)), lambda at: F.slice("words", at, WINDOW))
+            ).alias("words"),
+        ),
+        "ordinary-sentences",
     )
-    notices = _listed(spark, _notices(), "family", "paragraph")
+    notices = _listed(spark, _notices(), "family", "notice")
     number = F.array_position(F.array(*map(F.lit, sorted(NAMES))), F.col("family")) - 1
-    known = notices.select(F.lit(1.0).alias("label"), number.cast("double").alias("family"), "paragraph").unionByName(
-        ordinary.where("doc_id % 2 = 0").select("paragraph", F.lit(0.0).alias("label"), F.lit(None).cast("double").alias("family"))
+    whole = notices.select("notice", number.cast("double").alias("family"), _words(F.col("notice")).alias("words"))
+    # Long notices are met in windows. Those of a named notice count where they hold more than common words.
+    parts = whole.select(
+        "notice", F.explode(F.transform(_starts(F.col("words")), lambda at: F.slice("words", at, WINDOW))).alias("words")
+    ).where(F.col("notice").isin(sum(SENTENCES.values(), [])) | ~_ordinary(F.array_join("words", " ")))
+    known = (
+        whole.select("words", F.lit(1.0).alias("label"), "family")
+        .unionByName(parts.select("words", F.lit(1.0).alias("label")), allowMissingColumns=True)
+        .unionByName(ordinary.select("words", F.lit(0.0).alias("label")), allowMissingColumns=True)
     )
     # The training set is bounded, and one small partition spares a shuffle of gradients per step.
     known = written(_features(known).select("label", "family", "features").coalesce(1), "licence-training")
@@ -195,8 +263,12 @@ def train(docs: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS,
     single = _hashed(spark.range(SLOTS).select("id", F.array(F.col("id").cast("string")).alias("slots")))
     coefficients = first.coefficients.toArray()
     weights = [float(coefficients[r["features"].indices[0]]) for r in single.orderBy("id").select("features").collect()]
-    unseen = ordinary.where("doc_id % 2 != 0").select(_chance(F.col("paragraph"), weights, first.intercept).alias("chance"))
-    bound = unseen.select(F.percentile("chance", F.lit(1 - false_alarms))).first()[0]
+    unseen = (
+        _sentences(sample.where("sample_order % 2 != 0"), "sample_order", "text")
+        .where(_ordinary(F.col("sentence")))
+        .select(F.array_max(_chances(_words(F.col("sentence")), weights, first.intercept)).alias("chance"))
+    )
+    bound = unseen.select(F.percentile_approx("chance", 1 - false_alarms, 100_000)).first()[0]
     return Model(weights, first.intercept, max(0.5, bound or 0.0), families)
 
 
@@ -208,24 +280,38 @@ def licence_notices(
     confirmed_share: float = CONFIRMED_SHARE,
     least_share: float = LEAST_SHARE,
 ) -> DataFrame:
-    """One row per paragraph that states a licence.
-
-    Columns are ``doc_id``, ``line`` (from 0), ``family``, ``probability`` and
-    ``template_share``, the share of the paragraph's words and word pairs that the
-    family's notices hold. A licence is ``unknown`` where that share is below
-    ``confirmed_share``, and a paragraph below ``least_share`` states none. Texts without a notice, null and empty ones have no rows;
-    repeated rows are reported each. Other columns are ignored.
+    """One row per licence notice, wherever it stands in a line.
+
+    Columns are ``doc_id``, ``line`` (from 0), ``family``, ``probability``,
+    ``template_share``, the share of the notice's words and word pairs that the
+    family's notices hold, and ``notice``, its words in lower case. A sentence has
+    several rows where ordinary words part its notices. A licence is ``unknown``
+    where the share is below ``confirmed_share``, and words below ``least_share``
+    state none. Texts without a notice, null and empty ones have no rows; repeated
+    rows are reported each. Other columns are ignored.
     """
+    pairs = F.array(*map(F.lit, _known_pairs()))
     found = (
-        _paragraphs(docs, id, text)
-        .withColumn("chance", _chance(F.col("paragraph"), model.weights, model.bias))
+        _sentences(docs, id, text)
+        .select("doc_id", "line", _words(F.col("sentence")).alias("words"))
+        .withColumn("runs", _runs(_chances(F.col("words"), model.weights, model.bias), model.least))
+        .where(F.size("runs") > 0)
+        .select("doc_id", "line", "words", F.explode("runs").alias("run"))
+        .withColumn(
+            "words",
+            F.slice("words", F.col("run.first") * STEP + 1, (F.col("run.last") - F.col("run.first")) * STEP + WINDOW),
+        )
+        .select("doc_id", "line", _trimmed(F.col("words"), pairs).alias("words"))
+        .where("words is not null")
+        .withColumn("chance", F.array_max(_chances(F.col("words"), model.weights, model.bias)))
         .where(F.col("chance") >= model.least)
     )
     named = model.families.transform(_features(found)).select(
         "doc_id",
         "line",
         F.col("chance").alias("probability"),
-        _terms(F.col("paragraph")).alias("terms"),
+        F.array_join("words", " ").alias("notice"),
+        _terms(F.col("words")).alias("terms"),
         F.array(*map(F.lit, sorted(NAMES)))[F.col("prediction").cast("int")].alias("likely"),
     )
     # One row for each of the families listed above.
@@ -241,5 +327,6 @@ def licence_notices(
             F.when(F.col("template_share") >= confirmed_share, F.col("likely")).otherwise(UNKNOWN).alias("family"),
             "probability",
             "template_share",
+            "notice",
         )
     )
