@@ -189,8 +189,9 @@ def _sentences(docs: DataFrame, id: str, text: str) -> DataFrame:
 
 
 def _ordinary(sentence: Column) -> Column:
-    """Whether a sentence has no word that licences use."""
-    return ~F.lower(sentence).rlike("licen[cs]e|warrant|redistribut")
+    """Whether a sentence neither names a listed licence nor has a word that licences use."""
+    names = {r"[^\p{L}\p{M}\p{N}]+".join(re.findall(r"\w+", n.lower())) for own in NAMES.values() for n in own}
+    return ~F.lower(sentence).rlike("licen[cs]e|warrant|redistribut|\\b(?:" + "|".join(sorted(names)) + ")\\b")
 
 
 def _listed(spark: SparkSession, rows: list[tuple[str, str]], first: str, second: str) -> DataFrame:
@@ -222,15 +223,15 @@ def _known_pairs() -> list[str]:
 def train(docs: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS, false_alarms: float = FALSE_ALARMS) -> Model:
     """Fit the classifier on the notices and the sentences of at most ``sample_texts`` texts.
 
-    Half of the sample trains the ordinary class. The other half sets the least
+    Half of the sample trains the ordinary class. All other texts set the least
     probability: about the share ``false_alarms`` of their sentences reaches it.
     Sentences that cite a licence are left out of both.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(text).alias("text")).where("text is not null")
-    sample = sampled(texts, ["text"], sample_texts)
+    sample = sampled(texts, ["text"], sample_texts).where("sample_order % 2 = 0")
     ordinary = written(
-        _sentences(sample.where("sample_order % 2 = 0"), "sample_order", "text")
+        _sentences(sample, "sample_order", "text")
         .where(_ordinary(F.col("sentence")))
         .select("doc_id", _words(F.col("sentence")).alias("words"))
         .select(
@@ -263,8 +264,10 @@ def train(docs: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS,
     single = _hashed(spark.range(SLOTS).select("id", F.array(F.col("id").cast("string")).alias("slots")))
     coefficients = first.coefficients.toArray()
     weights = [float(coefficients[r["features"].indices[0]]) for r in single.orderBy("id").select("features").collect()]
+    # At most as many as the sample has texts.
+    trained = [r["doc_id"] for r in ordinary.select("doc_id").distinct().collect()]
     unseen = (
-        _sentences(sample.where("sample_order % 2 != 0"), "sample_order", "text")
+        _sentences(texts.withColumn("id", F.xxhash64("text")).where(~F.col("id").isin(trained)), "id", "text")
         .where(_ordinary(F.col("sentence")))
         .select(F.array_max(_chances(_words(F.col("sentence")), weights, first.intercept)).alias("chance"))
     )
