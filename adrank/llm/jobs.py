@@ -23,7 +23,7 @@ QUALITY_FOLDS = 5
 # The large crawl is one domain and the other sources are curated; languages and
 # sources are weighted within them.
 DOMAIN_WEIGHTS = {"crawl": 0.35, "curated": 0.65}
-LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, mixing.REST: 0.15}
 SOURCE_WEIGHTS = {**{f"src{i}": 1.0 for i in range(20)}, mixing.REST: 1.0}
 
 
