@@ -78,8 +78,10 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def secret_model(docs: DataFrame):
-    """Character-pair ratios of random strings over identifiers made of the corpus's own words."""
-    return secrets.train(secrets.random_samples(docs.sparkSession), secrets.identifier_samples(docs))
+    """Character-pair ratios of random strings over the corpus's own tokens and identifiers made of its words."""
+    return secrets.train(
+        secrets.random_samples(docs.sparkSession), secrets.identifier_samples(docs), secrets.token_pairs(docs)
+    )
 
 
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Secrets in texts: known patterns, and random strings told apart by Markov models.
 
-Two character models are counted from labelled samples, one of random strings and
-one of ordinary identifiers. A long token is reported when it is far likelier
+Two character models are counted, one from random strings and one from ordinary
+tokens: those of all texts, and identifiers made of their words. A long token is reported when it is far likelier
 under the first: the log-likelihood ratio of its character pairs exceeds a bound.
 """
 
@@ -39,6 +39,9 @@ PATTERNS = (
 )
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
+_ALPHABET = string.ascii_letters + string.digits + "+/_=-"
+_NO_LETTERS = string.digits + "+/_=-"
+
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -87,6 +90,33 @@ def identifier_samples(docs: DataFrame, text: str = "text", max_docs: int = SAMP
     )
 
 
+def token_pairs(docs: DataFrame, text: str = "text") -> DataFrame:
+    """How often each token character follows each other one in all texts: ``a``, ``b`` and ``n``.
+
+    Characters are given by their codes. Secrets of the known kinds are left out.
+    """
+    place = np.full(256, -1)
+    place[list(_ALPHABET.encode())] = np.arange(len(_ALPHABET))
+    codes = np.frombuffer(_ALPHABET.encode(), np.uint8).astype(np.int32)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(codes) ** 2, np.int64)
+        for batch in batches:
+            for value in batch.column("text"):
+                plain = value.as_py() or ""
+                for pattern, group, least in PATTERNS:
+                    plain = pattern.sub(lambda m: " " if m.end(group) - m.start(group) >= least else m.group(), plain)
+                at = place[np.frombuffer(plain.encode(), np.uint8)]
+                first, second = at[:-1], at[1:]
+                both = (first >= 0) & (second >= 0)
+                total += np.bincount(first[both] * len(codes) + second[both], minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"a": codes[seen // len(codes)], "b": codes[seen % len(codes)], "n": total[seen]})
+
+    counts = docs.select(F.col(text).alias("text")).mapInArrow(count, "a int, b int, n long")
+    return counts.groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+
 def _pair_counts(samples: DataFrame) -> np.ndarray:
     """How often each ASCII character follows each other one; 128 x 128 at most."""
     pairs = (
@@ -102,17 +132,31 @@ def _pair_counts(samples: DataFrame) -> np.ndarray:
     return counts
 
 
-def train(random_strings: DataFrame, identifiers: DataFrame, smoothing: float = 0.5) -> np.ndarray:
-    """Log-likelihood ratio of each character pair, random strings over identifiers.
+def train(
+    random_strings: DataFrame, identifiers: DataFrame, pairs: DataFrame | None = None, smoothing: float = 0.5
+) -> np.ndarray:
+    """Log-likelihood ratio of each character pair, random strings over ordinary tokens.
 
-    Both tables have a column ``sample``; null samples count for nothing. Only
-    counts of character pairs reach the driver.
+    The first two tables have a column ``sample``; null samples count for nothing.
+    ``pairs``, as ``token_pairs`` gives them, weigh as much as the identifiers. Two
+    characters that aren't letters, as in rules, table borders and dates, never
+    speak for a random string. Only counts of character pairs reach the driver.
     """
-    alphabet = [ord(c) for c in string.ascii_letters + string.digits + "+/_=-"]
+    ordinary = _pair_counts(identifiers)
+    if pairs is not None:
+        real = np.zeros((128, 128))
+        for a, b, n in pairs.select("a", "b", "n").collect():
+            real[a, b] = n
+        # The larger evidence keeps its counts, and the other one is raised to its weight.
+        most = max(real.sum(), ordinary.sum())
+        ordinary = sum(counts * (most / max(counts.sum(), 1)) for counts in (real, ordinary))
+    alphabet = np.array(list(_ALPHABET.encode()))
     ratios = np.zeros((128, 128))
-    for sign, samples in ((1, random_strings), (-1, identifiers)):
-        counts = _pair_counts(samples)[np.ix_(alphabet, alphabet)] + smoothing
+    for sign, counts in ((1, _pair_counts(random_strings)), (-1, ordinary)):
+        counts = counts[np.ix_(alphabet, alphabet)] + smoothing
         ratios[np.ix_(alphabet, alphabet)] += sign * np.log(counts / counts.sum(axis=1, keepdims=True))
+    plain = np.ix_(list(_NO_LETTERS.encode()), list(_NO_LETTERS.encode()))
+    ratios[plain] = np.minimum(ratios[plain], 0)
     return ratios
 
 
