@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adrank.llm import (
@@ -9,6 +11,7 @@ from adrank.llm import (
     licences,
     mixing,
     near_duplicates,
+    packing,
     quality,
     repeats,
     secrets,
@@ -134,3 +137,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read(spark, tables_dir, "pages")
     index = warc.build_index(warc.write_archives(pages))
     return warc.read_captures(pages, index).drop("payload", "url")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in sequences of 4096 tokens, with a checksum of its ids.
+
+    The tokenizer is ``word_bpe_49k.json`` of the folder in ``TOKENIZER_DIR`` unless another file is given.
+    """
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(read(spark, tables_dir, "documents"), file)
+    return packing.packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
