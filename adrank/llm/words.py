@@ -79,11 +79,17 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         start = stop
 
 
-def tokens(texts: pa.Array, classes: np.ndarray = WORD_CLASSES, lower: bool = True) -> Tokens:
-    """Hash every token of every text; a token is a longest run of bytes of one class.
+class Runs(NamedTuple):
+    """Bytes of all texts, and where their tokens start and stop; text ``i`` owns tokens ``bounds[i]`` to ``bounds[i + 1]``."""
 
-    Null texts have no tokens. Case is folded first unless ``lower`` is false.
-    """
+    data: np.ndarray
+    edges: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    bounds: np.ndarray
+
+
+def _runs(texts: pa.Array, classes: np.ndarray, lower: bool) -> Runs:
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     if lower:
         texts = pc.utf8_lower(texts)
@@ -91,7 +97,8 @@ def tokens(texts: pa.Array, classes: np.ndarray = WORD_CLASSES, lower: bool = Tr
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + count + 1]
     first, last = (int(offsets[0]), int(offsets[-1])) if count else (0, 0)
     if first == last:
-        return Tokens(np.empty(0, np.uint64), np.zeros(count + 1, np.int64))
+        none = np.empty(0, np.int64)
+        return Runs(np.empty(0, np.uint8), np.zeros(count + 1, np.int64), none, none, np.zeros(count + 1, np.int64))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[first:last]
     edges = offsets - first
     kind = classes[data]
@@ -103,11 +110,32 @@ def tokens(texts: pa.Array, classes: np.ndarray = WORD_CLASSES, lower: bool = Tr
     stops = np.append(starts[1:], len(kind))
     real = kind[starts] != 0
     starts, stops = starts[real], stops[real]
+    return Runs(data, edges, starts, stops, np.searchsorted(starts, edges).astype(np.int64))
+
+
+def _hashes(runs: Runs) -> np.ndarray:
+    data, _, starts, stops, _ = runs
     power, inverse = _powers_up_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * inverse[starts])
-    return Tokens(hashes, np.searchsorted(starts, edges).astype(np.int64))
+    return mix((sums[stops] - sums[starts]) * inverse[starts])
+
+
+def tokens(texts: pa.Array, classes: np.ndarray = WORD_CLASSES, lower: bool = True) -> Tokens:
+    """Hash every token of every text; a token is a longest run of bytes of one class.
+
+    Null texts have no tokens. Case is folded first unless ``lower`` is false.
+    """
+    runs = _runs(texts, classes, lower)
+    return Tokens(_hashes(runs), runs.bounds)
+
+
+def placed_words(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
+    """The hashed words of every text, and the code point of its text at which each begins."""
+    runs = _runs(texts, WORD_CLASSES, True)
+    points = np.concatenate([[0], np.cumsum((runs.data & 0xC0) != 0x80)])
+    origin = np.repeat(points[runs.edges[:-1]], np.diff(runs.bounds))
+    return Tokens(_hashes(runs), runs.bounds), points[runs.starts] - origin
 
 
 def ngrams(words: Tokens, n: int) -> Tokens:
@@ -132,10 +160,12 @@ def ngrams(words: Tokens, n: int) -> Tokens:
 def sequence_digests(words: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """Two independent hashes of each text's whole token sequence."""
     hashes, bounds = words
+    return tuple(range_digests(values, bounds[:-1], bounds[1:]) for values in (hashes, mix(hashes + _BASE)))
+
+
+def range_digests(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of the tokens from each start to its stop; ranges may overlap."""
     power, inverse = _powers_up_to(len(hashes) + 1)
-    found = []
-    for values in (hashes, mix(hashes + _BASE)):
-        sums = np.zeros(len(hashes) + 1, np.uint64)
-        np.cumsum(values * power[: len(hashes)], out=sums[1:])
-        found.append(mix((sums[bounds[1:]] - sums[bounds[:-1]]) * inverse[bounds[:-1]]))
-    return found[0], found[1]
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * power[: len(hashes)], out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * inverse[starts])
