@@ -25,7 +25,7 @@ from adrank.llm.words import slices
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 SLICE_BYTES = 1 << 21
 
 
