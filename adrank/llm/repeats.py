@@ -160,15 +160,15 @@ def without_repeats(
     # Repeats grow with the corpus, so both sides are dealt by document at every size.
     sources = texts.select("doc_id", "text").join(asked.hint("merge"), F.col("doc_id") == F.col("source_id"))
     schema = runs.select("source_id").schema.add("source_place", "integer").add("before", "boolean").add("around", "binary")
-    around = written(
-        sources.select("source_id", "text", "asked").mapInArrow(lambda batches: _around(batches, min_words), schema), "around"
-    )
+    around = sources.select("source_id", "text", "asked").mapInArrow(lambda batches: _around(batches, min_words), schema)
+    # Stored before the joins, so that these can split the edges that many copies share.
+    around = written(around.dropDuplicates(["source_id", "source_place", "before"]), "around")
     extended = runs
     for edge, before in (("first", True), ("last", False)):
-        words = around.where(F.col("before") == before).groupBy("source_id", F.col("source_place").alias(f"source_{edge}"))
-        extended = extended.withColumn(f"source_{edge}", F.col(edge) - F.col("shift")).join(
-            words.agg(F.min("around").alias("before" if before else "after")), ["source_id", f"source_{edge}"]
+        words = around.where(F.col("before") == before).select(
+            "source_id", F.col("source_place").alias(f"source_{edge}"), F.col("around").alias("before" if before else "after")
         )
+        extended = extended.withColumn(f"source_{edge}", F.col(edge) - F.col("shift")).join(words, ["source_id", f"source_{edge}"])
     extended = extended.groupBy(F.col("doc_id").alias("repeat_id")).agg(
         F.collect_list(F.struct("first", "last", "before", "after")).alias("runs")
     )
