@@ -179,7 +179,9 @@ def append_new_keys(
     created when absent. A batch with a null or repeated key is refused
     whole, because appending it would break the key. Refused rows are
     written under ``staging`` before the append, so the report does not
-    change once the new rows land. The check and the append are two steps;
+    change once the new rows land. A stopped run can be repeated with the same
+    ``staging``: the table ends up the same, and rows that the stopped run had
+    already appended count as refused. The check and the append are two steps;
     run one writer per table.
     """
     columns = schema.fieldNames()
@@ -189,11 +191,7 @@ def append_new_keys(
     if bad.limit(1).count():
         raise ValueError(f"batch has null or repeated keys {keys}")
     stored = _read_or_create(spark, target, schema)
-    stored_keys = stored.select(*keys)
-    staged.join(stored_keys, keys, "left_semi").write.mode("errorifexists").parquet(
-        f"{staging}/refused"
-    )
-    refused = spark.read.schema(schema).parquet(f"{staging}/refused")
+    refused = stage(spark, staged.join(stored.select(*keys), keys, "left_semi"), f"{staging}/refused", schema)
     new_rows = staged.join(refused.select(*keys), keys, "left_anti").select(*columns)
     new_rows.write.mode("append").parquet(target)
     return refused

@@ -185,3 +185,39 @@ def test_append_new_keys_with_one_key_column(spark, scratch):
     ok = batch.where(F.col("advertiser_id").isNotNull())
     publish.append_new_keys(spark, ok, f"{scratch}/t2", f"{scratch}/s2", ["advertiser_id"])
     assert spark.read.parquet(f"{scratch}/t2").count() == 1
+
+
+def test_appending_can_be_repeated_with_the_same_staging(spark, scratch):
+    target, staging = f"{scratch}/best", f"{scratch}/staging"
+    batch = spark.createDataFrame([("A", "p1", "top_CTR"), ("B", "p2", "top_CTR")], schemas.BEST_PRODUCTS)
+    keys = ["advertiser_id", "model"]
+    assert publish.append_new_keys(spark, batch, target, staging, keys).count() == 0
+    assert publish.append_new_keys(spark, batch, target, staging, keys).count() == 2
+    assert_rows(spark.read.parquet(target), batch.collect())
+
+
+def test_catch_up_resumes_after_a_stop_between_two_dates(spark, edge_tables, recs, scratch, monkeypatch):
+    views, ads, active = edge_tables
+    write = pipeline.write_partitioned
+
+    def catch_up(name):
+        return pipeline.publish_catch_up(spark, views, ads, active, f"{scratch}/{name}", f"{scratch}/staging", "2023-06-04")
+
+    for name in ("whole", "stopped"):
+        publish.import_published(recs, f"{scratch}/{name}")
+    catch_up("whole")
+
+    def stopping(df, path, *args, **kwargs):
+        write(df, path, *args, **kwargs)
+        if path.endswith("/stopped"):
+            raise InterruptedError
+
+    monkeypatch.setattr(pipeline, "write_partitioned", stopping)
+    for _ in range(2):  # each run publishes one date before it stops
+        with pytest.raises(InterruptedError):
+            catch_up("stopped")
+    assert pipeline.newest_published_date(spark, f"{scratch}/stopped") == day("2023-06-02")
+    monkeypatch.undo()
+    catch_up("stopped")
+    whole = publish.read_published(spark, f"{scratch}/whole")
+    assert_rows(publish.read_published(spark, f"{scratch}/stopped"), whole.collect())

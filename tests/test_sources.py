@@ -46,6 +46,22 @@ def test_csv_binds_columns_by_each_files_header(spark, scratch):
     ])
 
 
+def test_csv_files_with_equal_headers_are_read_once(spark, scratch):
+    # Many small files, a repeated header line, a nameless column, and later splits of a longer file.
+    df = spark.range(3000).selectExpr("id as ``", "'A' as advertiser_id", "cast(id as string) as product_id", "date'2026-04-01' as date")
+    write_csv(df.repartition(7), f"{scratch}/v")
+    with open(f"{scratch}/v/more.csv", "w", encoding="utf-8") as handle:
+        handle.write(",advertiser_id,product_id,date\n1,A,x,\n,advertiser_id,product_id,date\n2,A,y,\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        got = read_csv(spark, f"{scratch}/v", schemas.PRODUCT_VIEWS)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and "Join" not in plan
+        assert {r.product_id for r in got.collect()} == {*map(str, range(3000)), "x", "y"} and got.count() == 3002
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.mark.parametrize(
     "bad", ["2026-13-01", "01/04/2026", "2026-4-1", "NA", "2026-02-30", "2026-04-01 10:00", " 2026-04-01"]
 )
