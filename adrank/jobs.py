@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from adrank import schemas
 from adrank.operators.aggregates import daily_ad_counts, daily_view_counts
 from adrank.operators.filters import active_only, latest_snapshot, recent_snapshots
-from adrank.plans import activity, approx, evaluation, models, pipeline, propensity, publish, quality, reports
+from adrank.plans import activity, approx, evaluation, models, pipeline, propensity, publish, purchases, quality, reports, sketches
 from adrank.plans.publish import import_published
 from adrank.session import new_work_dir
 from adrank.sources.csv import read_csv, write_csv
 from adrank.sources.json import read_json_lines, write_json_lines
 from adrank.sources.tables import read_table, table_path
 from adrank.streaming import counts as stream_counts
-from adrank.streaming import topk, validation, watermark
+from adrank.streaming import silence, topk, validation, watermark
 from adrank.streaming.common import run_until_caught_up, table_stream
 
 # Run parameters of the packaged jobs.
@@ -641,3 +641,58 @@ def lookback_backtest_job(
     """Share of the next week's traffic that the models' picks catch, by lookback window."""
     views, ads, active = _events(spark, tables_dir)
     return evaluation.lookback_backtest(views, ads, active, BACKTEST_LOOKBACKS, start, end, follow_days, k)
+
+
+def stored_daily_sketches_job(
+    spark: SparkSession, tables_dir: str, start=BACKFILL_START, end=BACKFILL_END, lookbacks=BACKTEST_LOOKBACKS
+) -> DataFrame:
+    """Store daily summaries of viewed products and estimate distinct products over windows from them."""
+    views, _, active = _events(spark, tables_dir)
+    stored = sketches.store_daily_sketches(spark, views, active, f"{new_work_dir(spark, 'sketches')}/daily_products")
+    return sketches.distinct_products_by_window(stored, start, end, list(lookbacks))
+
+
+def traffic_change_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each active advertiser's share of all page views shifted most."""
+    views, _, active = _events(spark, tables_dir)
+    return activity.traffic_change_points(views, active)
+
+
+def recommendation_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken periods in which each product was recommended."""
+    return reports.recommendation_periods(_recs(spark, tables_dir))
+
+
+def streaming_silent_advertisers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the log of arriving views and report advertisers whose views stop for a week."""
+    table = f"{new_work_dir(spark, 'stream-silences')}/silent_advertisers"
+    arrivals = table_stream(spark, table_path(tables_dir, "view_arrivals"), schemas.VIEW_ARRIVALS)
+    active = read_table(spark, tables_dir, "advertiser_ids")
+    run_until_caught_up(silence.start_silence_reports(spark, arrivals, active, table, f"{table}/checkpoint"))
+    return silence.read_silences(spark, table)
+
+
+def streaming_views_after_ads_job(spark: SparkSession, tables_dir: str, days=7) -> DataFrame:
+    """Stream both logs into daily counts and compare the views before and after each day with an ad.
+
+    The streams are independent: each keeps its own progress, and either may be ahead.
+    """
+    daily_ads = streaming_daily_ad_counts_job(spark, tables_dir)
+    return activity.views_around_ads(daily_ads, streaming_daily_view_counts_job(spark, tables_dir), days)
+
+
+def serving_recommendations_job(spark: SparkSession, tables_dir: str, k=TOP_K) -> DataFrame:
+    """Build the table a serving layer looks up: one merged list per listed advertiser."""
+    table = f"{new_work_dir(spark, 'serving')}/recommendations"
+    lists = reports.serving_lists(_recs(spark, tables_dir), read_table(spark, tables_dir, "advertiser_ids"), k)
+    reports.write_serving_table(lists, table)
+    return spark.read.schema(lists.schema).parquet(table)
+
+
+def customer_part_recommendations_job(spark: SparkSession, tables_dir: str, k=10) -> DataFrame:
+    """Parts that each customer is likely to buy next, learnt from all past orders."""
+    orders, lineitem = (spark.read.parquet(table_path(tables_dir, name)) for name in ("orders", "lineitem"))
+    path = f"{new_work_dir(spark, 'purchases')}/part_purchases"
+    purchases.part_purchases(orders, lineitem).write.parquet(path)
+    bought = spark.read.parquet(path)
+    return purchases.part_recommendations(bought, purchases.train_part_model(bought), k)

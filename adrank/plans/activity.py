@@ -7,7 +7,7 @@ outer join: one shuffle, and partial aggregation absorbs hot keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.columns import click_through_rate, is_type
@@ -170,3 +170,82 @@ def model_followup_summary(
         )
         .withColumn("ctr", click_through_rate("clicks", "impressions"))
     )
+
+
+def traffic_change_points(views: DataFrame, active: DataFrame, threshold: float = 4.0) -> DataFrame:
+    """The day on which each active advertiser's share of all page views shifted most.
+
+    ``shift`` is the share of the advertiser's views dated before ``change_date`` less the
+    share of everyone's views dated before it, on the date where it is furthest from 0
+    (the earliest of several). It is positive if the advertiser lost traffic against the
+    others from that day on. ``changed`` tells shifts from chance: with ``views`` rows,
+    ``shift * shift * views`` rarely exceeds ``threshold`` by chance.
+
+    Between two days with views of its own, an advertiser's share stays while everyone's
+    grows, so only the ends of these stretches can hold the largest shift.
+    """
+    daily = (
+        active_only(known_product_day(views), active)
+        .groupBy("advertiser_id", "date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    exact = "decimal(38,0)"
+    # One row per calendar day with views, so these windows stay small.
+    days = daily.groupBy("date").agg(F.sum("n").alias("all_n")).select(
+        "date",
+        F.expr("sum(all_n) over (order by date) - all_n").alias("all_before"),
+        F.expr("sum(all_n) over (order by date)").alias("all_until"),
+        F.expr("sum(all_n) over ()").alias("all_views"),
+        F.expr("lead(date) over (order by date)").alias("next_date"),
+    )
+    own = daily.select(
+        "advertiser_id",
+        "date",
+        F.expr("sum(n) over (partition by advertiser_id order by date) - n").alias("before"),
+        F.expr("sum(n) over (partition by advertiser_id order by date)").alias("until"),
+        F.expr("sum(n) over (partition by advertiser_id)").alias("views"),
+    )
+
+    def candidate(day: str, before: str, all_before: str) -> Column:
+        # Both shares times the product of both totals, so that equal fractions are equal.
+        size = F.expr(f"{before} * cast(all_views as {exact}) - {all_before} * cast(views as {exact})")
+        return F.struct((-F.abs(size)).alias("order"), F.col(day).alias("date"), size.alias("size"))
+
+    candidates = F.array(candidate("date", "before", "all_before"), candidate("next_date", "until", "all_until"))
+    best = (
+        own.join(days, "date")
+        .select("advertiser_id", "views", "all_views", F.explode(candidates).alias("c"))
+        .where("c.date is not null")
+        .groupBy("advertiser_id", "views", "all_views")
+        .agg(F.min("c").alias("c"))
+    )
+    shift = F.col("c.size").cast("double") / (F.col("views").cast("double") * F.col("all_views"))
+    return best.withColumn("shift", shift).select(
+        "advertiser_id",
+        "views",
+        F.col("c.date").alias("change_date"),
+        "shift",
+        (F.col("shift") * F.col("shift") * F.col("views") > threshold).alias("changed"),
+    )
+
+
+def views_around_ads(daily_ads: DataFrame, daily_views: DataFrame, days: int = 7) -> DataFrame:
+    """Views of each advertised product in the ``days`` before and after each day with an ad.
+
+    Takes the daily counts of impressions and clicks, and of views. The day itself
+    counts in neither. A product has one row per day, over which the counts are summed
+    in windows, so no product's days are copied or joined with each other.
+    """
+    key = ["advertiser_id", "product_id", "date"]
+    both = daily_ads.select(*key, "impressions", "clicks", F.lit(0).cast("long").alias("views")).unionByName(
+        daily_views.select(*key, F.lit(0).cast("long").alias("impressions"), F.lit(0).cast("long").alias("clicks"), "views")
+    )
+    by_day = both.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("impressions", "clicks", "views")])
+    product = Window.partitionBy("advertiser_id", "product_id").orderBy(F.unix_date("date"))
+
+    def total(first: int, last: int) -> Column:
+        return F.coalesce(F.sum("views").over(product.rangeBetween(first, last)), F.lit(0).cast("long"))
+
+    return by_day.select(
+        *key, "impressions", "clicks", total(-days, -1).alias("views_before"), total(1, days).alias("views_after")
+    ).where("impressions + clicks > 0")

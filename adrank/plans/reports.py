@@ -350,3 +350,56 @@ def snapshot_sizes(recs: DataFrame) -> DataFrame:
         .groupBy("date", "advertiser_id", "model")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
+
+
+def recommendation_periods(recs: DataFrame) -> DataFrame:
+    """Unbroken periods of calendar days on which each product was recommended.
+
+    ``days`` counts them and ``best_ranking`` is the smallest ranking among them. A day
+    without a snapshot ends a period. Null ids and labels are values like any other;
+    rows without a date are left out, and repeated rows change nothing.
+    """
+    product = ["advertiser_id", "model", "product_id"]
+    daily = recs.where(F.col("date").isNotNull()).groupBy(*product, "date").agg(F.min("ranking").alias("ranking"))
+    # Within a period the date and the row number grow together.
+    start = F.expr(f"date_sub(date, row_number() over (partition by {', '.join(product)} order by date))")
+    return (
+        daily.withColumn("period", start)
+        .groupBy(*product, "period")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count(F.lit(1)).alias("days"),
+            F.min("ranking").alias("best_ranking"),
+        )
+        .drop("period")
+    )
+
+
+def serving_lists(recs: DataFrame, active: DataFrame, k: int = 20) -> DataFrame:
+    """One list of up to ``k`` products per listed advertiser, merged from both models.
+
+    Each advertiser is served from its own newest snapshot. Products are ordered by the
+    better of their two places, then by the other one, then by id.
+    """
+    complete = F.col("date").isNotNull() & F.col("product_id").isNotNull() & F.col("ranking").isNotNull()
+    usable = active_only(recs.where(complete & F.col("model").isin(PUBLISHED_MODELS)), active)
+    newest = usable.groupBy("advertiser_id").agg(F.max("date").alias("date"))
+    places = (
+        usable.join(newest, ["advertiser_id", "date"])
+        .groupBy("advertiser_id", "date", "product_id")
+        .agg(*[F.min(F.when(F.col("model") == model, F.col("ranking"))).alias(model) for model in PUBLISHED_MODELS])
+    )
+    better = F.least(*PUBLISHED_MODELS)
+    other = F.when(F.col(MODEL_VIEWS).isNotNull() & F.col(MODEL_CTR).isNotNull(), F.greatest(*PUBLISHED_MODELS))
+    order = Window.partitionBy("advertiser_id").orderBy(better, other.asc_nulls_last(), "product_id")
+    return places.withColumn("ranking", F.row_number().over(order)).where(F.col("ranking") <= k).select(
+        "advertiser_id", "product_id", "ranking", "date"
+    )
+
+
+def write_serving_table(lists: DataFrame, path: str) -> None:
+    """Write the lists sorted by advertiser, so a lookup reads only the part of a file that holds it."""
+    lists.repartitionByRange("advertiser_id").sortWithinPartitions("advertiser_id", "ranking").write.mode(
+        "overwrite"
+    ).parquet(path)

@@ -9,9 +9,9 @@ import random
 from pyspark.sql import functions as F
 
 from adrank import schemas
-from adrank.plans import approx, models, propensity
+from adrank.plans import approx, models, propensity, sketches
 from adrank.sources.tables import read_table
-from tests.conftest import collect_sorted
+from tests.conftest import collect_sorted, day
 
 AS_OF = dt.date(2026, 4, 30)
 
@@ -127,3 +127,30 @@ def test_learned_propensity_with_sampled_impressions_stays_calibrated(spark):
     mean_sampled = sum(r.click_propensity for r in sampled) / len(sampled)
     assert abs(mean_sampled - mean_full) < 0.02
     assert 0.07 < mean_sampled < 0.13
+
+
+def test_stored_sketches_answer_any_window(spark, scratch):
+    first = day("2026-03-01")
+    # Made up: product numbers overlap from day to day, and some days have no views.
+    rows = [
+        ("A", f"p{p}", first + dt.timedelta(days=d)) for d in range(0, 40) if d % 5 for p in range(d * 7, d * 7 + 50)
+    ]
+    views = spark.createDataFrame(rows + rows[:99] + [("X", "p", first), ("A", None, first)], schemas.PRODUCT_VIEWS)
+    active = spark.createDataFrame([("A",), ("A",), ("B",)], schemas.ADVERTISER_IDS)
+    store = f"{scratch}/sketches"
+    half = first + dt.timedelta(days=20)
+    for part in (views.where(F.col("date") < half), views.where(F.col("date") >= half), views.where(F.col("date") == half)):
+        stored = sketches.store_daily_sketches(spark, part, active, store)
+    assert stored.count() == len({r[2] for r in rows})
+    lookbacks = [0, 1, 6, 7, 12, 30]
+    start, end = first + dt.timedelta(days=8), first + dt.timedelta(days=45)
+    found = sketches.distinct_products_by_window(stored, start, end, lookbacks).collect()
+    expected = {}
+    for lookback in lookbacks:
+        for i in range((end - start).days + 1):
+            last = start + dt.timedelta(days=i)
+            products = {p for _, p, d in rows if last - dt.timedelta(days=lookback) <= d <= last}
+            if products:
+                expected[last, lookback, "A"] = len(products)
+    assert len(found) == len(expected)
+    assert all(abs(r[3] / expected[tuple(r)[:3]] - 1) < 0.05 for r in found)

@@ -7,6 +7,7 @@ import json
 
 from adrank import schemas
 from adrank.plans import reports
+from adrank.sources.tables import read_table
 from tests.conftest import assert_rows, collect_sorted, day
 
 
@@ -152,3 +153,12 @@ def test_json_feed_round_trips_the_newest_snapshot(spark, data_dir):
     for rec in records:
         keys = [(e["ranking"] is None, e["ranking"] or 0, e["product_id"] or "") for e in rec["recommendations"]]
         assert keys == sorted(keys, key=lambda k: (not k[0], k[1], k[2]))
+
+
+def test_periods_spread_out_to_the_stored_rows(spark, data_dir):
+    recs = read_table(spark, f"{data_dir}/odd", "recommendations")
+    periods = reports.recommendation_periods(recs)
+    spread = periods.selectExpr("explode(sequence(first_date, last_date)) as date", "advertiser_id", "model", "product_id")
+    stored = recs.where("date is not null").select(*spread.columns).distinct()
+    assert spread.exceptAll(stored).isEmpty() and stored.exceptAll(spread).isEmpty()
+    assert periods.where("days != datediff(last_date, first_date) + 1").isEmpty()

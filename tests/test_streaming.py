@@ -13,7 +13,7 @@ from adrank.plans import models, quality
 from adrank.operators.aggregates import daily_view_counts
 from adrank.operators.filters import active_only
 from adrank.sources.tables import read_table
-from adrank.streaming import counts, topk, validation, watermark
+from adrank.streaming import counts, silence, topk, validation, watermark
 from adrank.streaming.common import event_stream, run_until_caught_up
 from tests.conftest import collect_sorted, day
 
@@ -190,3 +190,29 @@ def test_table_stream_reads_a_file_or_a_folder(spark, data_dir, scratch):
         query = stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
         run_until_caught_up(query)
         assert spark.table(name).count() == views.count()
+
+
+def test_silences_are_reported_once_while_the_stream_runs(spark, scratch):
+    def at(days, hours=0):
+        return dt.datetime(2026, 3, 1) + dt.timedelta(days=days, hours=hours)
+
+    # Made up: A stops and returns, B stops at the end, C views every week to the hour, X isn't listed.
+    pieces = [
+        [(at(0), "A"), (at(0), "A"), (at(1), "A"), (at(1), "B"), (at(0), "C")],
+        [(at(7), "C"), (at(8), "X")],
+        [(at(8, 1), None)],
+        [(at(9), "A"), (at(14), "C"), (at(15), "A"), (at(21), "C"), (at(21), "C")],
+        [(at(40), "X")],
+    ]
+    landing, table = f"{scratch}/landing", f"{scratch}/silent"
+    active = spark.createDataFrame([("A",), ("B",), ("C",), ("A",), ("D",)], schemas.ADVERTISER_IDS)
+    reported = []
+    for rows in pieces:
+        arrivals = spark.createDataFrame([(t, a, None, None) for t, a in rows], schemas.VIEW_ARRIVALS)
+        arrivals.coalesce(1).write.mode("append").parquet(landing)
+        for _ in range(2):  # the second start finds nothing new
+            stream = event_stream(spark, landing, schemas.VIEW_ARRIVALS, max_files_per_trigger=1)
+            run_until_caught_up(silence.start_silence_reports(spark, stream, active, table, f"{table}/checkpoint"))
+        reported.append(collect_sorted(silence.read_silences(spark, table)))
+    early = [("A", at(1), 3), ("B", at(1), 1)]
+    assert reported == [[], [], early, early, sorted([*early, ("A", at(15), 2), ("C", at(21), 5)])]
