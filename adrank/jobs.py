@@ -640,7 +640,15 @@ def lookback_backtest_job(
 ) -> DataFrame:
     """Share of the next week's traffic that the models' picks catch, by lookback window."""
     views, ads, active = _events(spark, tables_dir)
-    return evaluation.lookback_backtest(views, ads, active, BACKTEST_LOOKBACKS, start, end, follow_days, k)
+    work = new_work_dir(spark, "backtest")
+    stored = []
+    for name, daily in (
+        ("views", daily_view_counts(active_only(views, active))),
+        ("ads", daily_ad_counts(active_only(ads, active), with_other=False)),
+    ):
+        daily.write.parquet(f"{work}/{name}")
+        stored.append(spark.read.schema(daily.schema).parquet(f"{work}/{name}"))
+    return evaluation.lookback_backtest(*stored, BACKTEST_LOOKBACKS, start, end, follow_days, k)
 
 
 def stored_daily_sketches_job(

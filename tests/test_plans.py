@@ -103,3 +103,8 @@ def test_statistics_keep_the_overlap_out_of_subqueries(spark, sf):
 @pytest.mark.parametrize("products, slots", [(0, 1 << 18), (1 << 16, 1 << 18), ((1 << 16) + 1, 1 << 19)])
 def test_click_features_grow_with_the_catalog(products, slots):
     assert propensity.feature_count(products) == slots
+
+
+def test_backtest_reads_stored_counts_instead_of_the_logs(spark, sf, capsys):
+    plan = _plan(jobs.lookback_backtest_job(spark, sf), capsys)
+    assert "product_views.parquet" not in plan and "ads_views.parquet" not in plan
