@@ -22,7 +22,7 @@ from adrank.llm.words import Tokens, mix, ngrams, slices, tokens
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
-ORDERS = 12
+ORDERS = 24
 PICKED = 3
 CHUNK_ROWS = 256
 MATRIX_COLUMNS = 4096
@@ -31,10 +31,9 @@ _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _SEEDS = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
 
-def labelled_runs(texts: pa.Array, run_words: int = RUN_WORDS) -> Tokens:
-    """Hashes of all word runs with their occurrence numbers, so none repeats in a text."""
-    runs = ngrams(tokens(texts), run_words)
-    owner = np.repeat(np.arange(len(texts)), np.diff(runs.bounds))
+def labelled(runs: Tokens) -> Tokens:
+    """Add occurrence numbers to the hashes, so none repeats in a text."""
+    owner = np.repeat(np.arange(len(runs.bounds) - 1), np.diff(runs.bounds))
     order = np.lexsort((runs.hashes, owner))
     same = (np.diff(runs.hashes[order]) == 0) & (np.diff(owner[order]) == 0)
     if not same.any():
@@ -76,32 +75,36 @@ def order_keys(runs: Tokens, orders: int = ORDERS, picked: int = PICKED) -> np.n
 
 
 def aligned_share(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> float:
-    """Share of all runs of two texts that a banded alignment matches in order.
+    """Share of all words of two texts that a banded alignment matches in order.
 
-    Runs are unique within a text, so the longest common subsequence is the
-    longest increasing sequence of match places. The band is as wide as the
-    insertions and deletions that ``similarity`` allows.
+    The band is as wide as the insertions and deletions that ``similarity`` allows.
+    Common beginnings and ends match as they are. Between them the longest common
+    subsequence is found word by word: an integer has a 0 for each place of ``a`` at
+    which it grows, and a word's places in ``a`` are the bits of another.
     """
-    if not len(a) or not len(b):
-        return 0.0
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = (1 - similarity) / (1 + similarity) * (len(a) + len(b)) + 1
-    near = np.abs(i - j) <= band
-    places = j[near][np.argsort(i[near])]
-    if (np.diff(places) > 0).all():
-        matched = len(places)
-    else:
-        tails = np.empty(len(places) + 1, places.dtype)
-        matched = 0
-        for place in places:
-            at = int(np.searchsorted(tails[:matched], place))
-            tails[at] = place
-            matched = max(matched, at + 1)
-    return matched / (len(a) + len(b) - matched)
+    total, band = len(a) + len(b), int((1 - similarity) / (1 + similarity) * (len(a) + len(b))) + 1
+    matched = 0
+    for way in (1, -1):
+        first, second = a[::way][: len(b)], b[::way][: len(a)]
+        same = len(first) if (first == second).all() else int((first != second).argmax())
+        matched += same
+        a, b = (x[same:] if way == 1 else x[: len(x) - same] for x in (a, b))
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    everywhere, window = (1 << len(a)) - 1, (1 << 2 * band + 1) - 1
+    still = everywhere
+    for j, word in enumerate(b.tolist()):
+        if word in places:
+            near = window << j - band if j > band else window >> band - j
+            grown = still & places[word] & near
+            still = ((still + grown) | (still - grown)) & everywhere
+    matched += len(a) - still.bit_count()
+    return matched / (total - matched) if total else 0.0
 
 
 def _overlaps(runs: Tokens) -> np.ndarray:
-    """Exact counts of shared runs for every two texts of a block, in strips of columns."""
+    """Exact counts of shared words for every two texts of a block, in strips of columns."""
     n = len(runs.bounds) - 1
     owner = np.repeat(np.arange(n), np.diff(runs.bounds))
     _, column, seen = np.unique(runs.hashes, return_inverse=True, return_counts=True)
@@ -118,18 +121,16 @@ def _overlaps(runs: Tokens) -> np.ndarray:
     return total
 
 
-def _links(ids: np.ndarray, runs: Tokens, similarity: float) -> list[tuple[int, int]]:
+def _links(ids: np.ndarray, words: Tokens, similarity: float) -> list[tuple[int, int]]:
     """Links that connect all texts of a block which alignments connect."""
-    bounds, n = runs.bounds, len(ids)
-    if n == 2:
-        pairs = [(0, 1)]
-    else:
-        sizes = np.diff(bounds)
-        shared = _overlaps(runs)
-        share = shared / np.maximum(sizes[:, None] + sizes[None, :] - shared, 1)
-        x, y = np.nonzero(np.triu(share >= similarity - 1e-6, 1))
-        best = np.argsort(-share[x, y], kind="stable")
-        pairs = zip(x[best].tolist(), y[best].tolist())
+    bounds, n = words.bounds, len(ids)
+    sizes = np.diff(bounds)
+    # No alignment matches more words than two texts share in any order.
+    shared = _overlaps(labelled(words))
+    share = shared / np.maximum(sizes[:, None] + sizes[None, :] - shared, 1)
+    x, y = np.nonzero(np.triu(share >= similarity - 1e-6, 1))
+    best = np.argsort(-share[x, y], kind="stable")
+    pairs = zip(x[best].tolist(), y[best].tolist())
     root = list(range(n))
 
     def find(k):
@@ -142,7 +143,7 @@ def _links(ids: np.ndarray, runs: Tokens, similarity: float) -> list[tuple[int,
     for x, y in pairs:
         a, b = find(x), find(y)
         if a != b:
-            first, second = (runs.hashes[bounds[k] : bounds[k + 1]] for k in (x, y))
+            first, second = (words.hashes[bounds[k] : bounds[k + 1]] for k in (x, y))
             if aligned_share(first, second, similarity) >= similarity:
                 root[a] = b
                 found.append((int(ids[x]), int(ids[y])))
@@ -171,7 +172,7 @@ def near_duplicate_classes(
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
-                runs = labelled_runs(piece.column("text"))
+                runs = labelled(ngrams(tokens(piece.column("text")), RUN_WORDS))
                 keys = order_keys(runs, orders, picked).view(np.int64)
                 lists = pa.ListArray.from_arrays(
                     np.arange(0, keys.size + 1, orders, dtype=np.int32), pa.array(keys.ravel())
@@ -208,8 +209,8 @@ def near_duplicate_classes(
         ids, chosen = np.unique(block.column("id").to_numpy(), return_index=True)
         if len(ids) < 2:
             return []
-        runs = labelled_runs(block.column("text").take(pa.array(chosen)).combine_chunks())
-        found = np.array(_links(ids, runs, similarity), np.int64).reshape(-1, 2)
+        words = tokens(block.column("text").take(pa.array(chosen)).combine_chunks())
+        found = np.array(_links(ids, words, similarity), np.int64).reshape(-1, 2)
         return [{"a": found[:, 0], "b": found[:, 1]}]
 
     links = written(map_blocks(rows, compare, "a long, b long"), "links")
