@@ -6,9 +6,10 @@ weights; the second names the family of what the first one found. They are train
 on notices of each family and on a bounded sample of the corpus's own sentences.
 Every sentence is scored in overlapping windows of a few words, so a notice is
 found wherever it stands in a text, and only the words around it are named.
-The least probability of a licence is calibrated on sentences not trained on. A
-family is confirmed when enough of the notice's words and word pairs occur in
-that family's notices; otherwise the licence is unknown.
+The least probability of a licence is calibrated on sentences not trained on, which
+are counted while the corpus is scored. A family is confirmed when the notice cites
+one of its names, or when enough of the words and word pairs that tell licences
+apart are that family's; otherwise the licence is unknown.
 
 Everything here is built from DataFrame and Spark ML operations.
 """
@@ -16,12 +17,13 @@ Everything here is built from DataFrame and Spark ML operations.
 from __future__ import annotations
 
 import re
+from functools import reduce
 from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from adrank.llm.blocks import sampled, written
 
@@ -30,6 +32,8 @@ SAMPLE_TEXTS = 300
 FALSE_ALARMS = 0.001
 CONFIRMED_SHARE = 0.5
 LEAST_SHARE = 0.2
+# Probabilities that the bound is chosen from, ever closer to 1.
+BOUNDS = [1 - 0.5 * 10 ** (-i / 12) for i in range(73)]
 SLOTS = 1 << 12
 WINDOW = 8
 STEP = 2
@@ -82,12 +86,12 @@ SENTENCES = {
 
 
 class Model(NamedTuple):
-    """Weights by slot and bias of the first regression, its bound, and the second regression."""
+    """Weights by slot and bias of the first regression, the second one, and hashes of the texts trained on."""
 
     weights: list[float]
     bias: float
-    least: float
     families: LogisticRegressionModel
+    trained: list[int]
 
 
 def _notices() -> list[tuple[str, str]]:
@@ -201,16 +205,32 @@ def _listed(spark: SparkSession, rows: list[tuple[str, str]], first: str, second
 
 
 def _template_terms(spark: SparkSession) -> DataFrame:
-    """Each family's word pairs and words as one array."""
-    return (
+    """Each family's word pairs and words (``template``), and what these say for the family (``weights``).
+
+    A term counts by the number of families that use it, and not at all if most do.
+    """
+    terms = (
         _listed(spark, _notices(), "family", "notice")
         .select("family", _words(F.col("notice")).alias("words"))
         .select("family", F.explode(_terms(F.col("words"))).alias("term"))
+        .distinct()
+    )
+    users = terms.groupBy("term").agg(F.count("*").alias("users"))
+    weight = F.when(F.col("users") <= len(NAMES) / 2, 1 / F.col("users")).otherwise(0.0)
+    return (
+        terms.join(users, "term")
         .groupBy("family")
-        .agg(F.collect_set("term").alias("template"))
+        .agg(F.collect_list("term").alias("template"), F.collect_list(weight).alias("each"))
+        .select("family", "template", F.map_from_arrays("template", "each").alias("weights"))
     )
 
 
+def _cites(notice: Column, family: Column) -> Column:
+    """Whether a notice's words hold one of the family's names as a whole."""
+    names = {f: "|".join(" ".join(re.findall(r"\w+", n.lower())) for n in own) for f, own in NAMES.items()}
+    return reduce(lambda a, b: a | b, [(family == f) & notice.rlike(f"\\b({n})\\b") for f, n in names.items()])
+
+
 def _known_pairs() -> list[str]:
     """Word pairs of all notices."""
     found = set()
@@ -220,12 +240,10 @@ def _known_pairs() -> list[str]:
     return sorted(found)
 
 
-def train(docs: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS, false_alarms: float = FALSE_ALARMS) -> Model:
-    """Fit the classifier on the notices and the sentences of at most ``sample_texts`` texts.
+def train(docs: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS) -> Model:
+    """Fit the classifier on the notices and the sentences of at most half of ``sample_texts`` texts.
 
-    Half of the sample trains the ordinary class. All other texts set the least
-    probability: about the share ``false_alarms`` of their sentences reaches it.
-    Sentences that cite a licence are left out of both.
+    Sentences that cite a licence are left out of the ordinary class.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(text).alias("text")).where("text is not null")
@@ -266,13 +284,32 @@ def train(docs: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS,
     weights = [float(coefficients[r["features"].indices[0]]) for r in single.orderBy("id").select("features").collect()]
     # At most as many as the sample has texts.
     trained = [r["doc_id"] for r in ordinary.select("doc_id").distinct().collect()]
-    unseen = (
-        _sentences(texts.withColumn("id", F.xxhash64("text")).where(~F.col("id").isin(trained)), "id", "text")
-        .where(_ordinary(F.col("sentence")))
-        .select(F.array_max(_chances(_words(F.col("sentence")), weights, first.intercept)).alias("chance"))
+    return Model(weights, first.intercept, families, trained)
+
+
+def _scored(docs: DataFrame, model: Model, id: str, text: str, false_alarms: float) -> tuple[DataFrame, float]:
+    """Score every sentence once: those that may hold a notice, and the least probability of one.
+
+    About the share ``false_alarms`` of the ordinary sentences outside the training
+    texts reaches that probability. They are counted by bounds while the table is written.
+    """
+    keyed = docs.select(F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text")).alias("key"), F.col(text).alias("text"))
+    rows = (
+        _sentences(keyed, "key", "text")
+        .withColumn("words", _words(F.col("sentence")))
+        .withColumn("chances", _chances(F.col("words"), model.weights, model.bias))
+        .withColumn("chance", F.array_max("chances"))
+    )
+    ordinary = (F.col("chance") >= BOUNDS[0]) & _ordinary(F.col("sentence")) & ~F.col("doc_id.text").isin(model.trained)
+    place = F.when(ordinary, F.floor(-12 * F.log10((1 - F.col("chance")) * 2)))
+    counts = Observation()
+    counted = rows.withColumn("place", place).observe(
+        counts, F.count(F.lit(1)).alias("all"), *[F.count_if(F.col("place") >= i).alias(f"n{i}") for i in range(len(BOUNDS))]
     )
-    bound = unseen.select(F.percentile_approx("chance", 1 - false_alarms, 100_000)).first()[0]
-    return Model(weights, first.intercept, max(0.5, bound or 0.0), families)
+    likely = counted.where(F.col("chance") >= BOUNDS[0])
+    found = written(likely.select(F.col("doc_id.id").alias("doc_id"), "line", "words", "chances"), "likely-notices")
+    allowed = false_alarms * counts.get["all"]
+    return found, next((b for i, b in enumerate(BOUNDS) if counts.get[f"n{i}"] <= allowed), BOUNDS[-1])
 
 
 def licence_notices(
@@ -282,22 +319,23 @@ def licence_notices(
     text: str = "text",
     confirmed_share: float = CONFIRMED_SHARE,
     least_share: float = LEAST_SHARE,
+    false_alarms: float = FALSE_ALARMS,
 ) -> DataFrame:
     """One row per licence notice, wherever it stands in a line.
 
     Columns are ``doc_id``, ``line`` (from 0), ``family``, ``probability``,
     ``template_share``, the share of the notice's words and word pairs that the
     family's notices hold, and ``notice``, its words in lower case. A sentence has
-    several rows where ordinary words part its notices. A licence is ``unknown``
-    where the share is below ``confirmed_share``, and words below ``least_share``
-    state none. Texts without a notice, null and empty ones have no rows; repeated
+    several rows where ordinary words part its notices. Words whose share is below
+    ``least_share`` state no licence. A licence is ``unknown`` if it cites no name of the
+    likeliest family, and less than ``confirmed_share`` of what tells licences apart speaks for it.
+    About the share ``false_alarms`` of ordinary sentences may pass for notices. Texts without a notice, null and empty ones have no rows; repeated
     rows are reported each. Other columns are ignored.
     """
     pairs = F.array(*map(F.lit, _known_pairs()))
+    likely, least = _scored(docs, model, id, text, false_alarms)
     found = (
-        _sentences(docs, id, text)
-        .select("doc_id", "line", _words(F.col("sentence")).alias("words"))
-        .withColumn("runs", _runs(_chances(F.col("words"), model.weights, model.bias), model.least))
+        likely.withColumn("runs", _runs(F.col("chances"), F.lit(least)))
         .where(F.size("runs") > 0)
         .select("doc_id", "line", "words", F.explode("runs").alias("run"))
         .withColumn(
@@ -307,7 +345,7 @@ def licence_notices(
         .select("doc_id", "line", _trimmed(F.col("words"), pairs).alias("words"))
         .where("words is not null")
         .withColumn("chance", F.array_max(_chances(F.col("words"), model.weights, model.bias)))
-        .where(F.col("chance") >= model.least)
+        .where(F.col("chance") >= least)
     )
     named = model.families.transform(_features(found)).select(
         "doc_id",
@@ -319,7 +357,11 @@ def licence_notices(
     )
     # One row for each of the families listed above.
     templates = F.broadcast(_template_terms(docs.sparkSession))
-    share = F.size(F.array_intersect("terms", "template")) / F.size(F.array_distinct("terms"))
+    terms = F.array_distinct("terms")
+    share = F.size(F.array_intersect("terms", "template")) / F.size(terms)
+    agreeing = F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.coalesce(F.col("weights")[term], F.lit(0.0)))
+    differing = F.size(F.array_except("terms", "template"))
+    confirmed = _cites(F.col("notice"), F.col("likely")) | (F.try_divide(agreeing, agreeing + differing) >= confirmed_share)
     return (
         named.join(templates, F.col("likely") == F.col("family"))
         .withColumn("template_share", share)
@@ -327,7 +369,7 @@ def licence_notices(
         .select(
             "doc_id",
             "line",
-            F.when(F.col("template_share") >= confirmed_share, F.col("likely")).otherwise(UNKNOWN).alias("family"),
+            F.when(confirmed, F.col("likely")).otherwise(UNKNOWN).alias("family"),
             "probability",
             "template_share",
             "notice",
