@@ -1,8 +1,9 @@
 """Secrets in texts: known patterns, and random strings told apart by Markov models.
 
 Two character models are counted, one from random strings and one from ordinary
-tokens: those of all texts, and identifiers made of their words. A long token is reported when it is far likelier
-under the first: the log-likelihood ratio of its character pairs exceeds a bound.
+tokens: those of all texts, and identifiers made of their words. A stretch of a long
+token is reported when it is far likelier under the first: the log-likelihood ratio
+of its character pairs exceeds a bound.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import random
 import re
 import string
 from collections.abc import Iterator
+from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,9 @@ PATTERNS = (
     (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 )
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_RANDOM = 20
+_TOKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_RANDOM},}}")
+_SEPARATORS = "/_-="
 
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 _NO_LETTERS = string.digits + "+/_=-"
@@ -160,6 +164,44 @@ def train(
     return ratios
 
 
+def random_stretches(token: str, ratios: np.ndarray, min_ratio: float = MIN_RATIO) -> list[tuple[int, int]]:
+    """Where a token is random: stretches of ``LEAST_RANDOM`` characters or more, by start and end.
+
+    The ratios of the character pairs are summed along the token. A stretch begins where
+    the sum last was 0, and ends at its peak once the sum has fallen by ``min_ratio``; its
+    peak has to reach that too. It then takes in the rest of its name between separators.
+    """
+    codes = np.frombuffer(token.encode("ascii"), np.uint8)
+    gains = ratios[codes[:-1], codes[1:]]
+    sums = np.cumsum(gains)
+    if (sums - np.minimum(np.minimum.accumulate(sums), 0)).max(initial=0) < min_ratio:
+        return []
+    found = []
+    total = peak = 0.0
+    start = end = 0
+    for i, gain in enumerate([*gains.tolist(), -np.inf]):
+        total += gain
+        if total > peak:
+            peak, end = total, i + 2
+        elif peak >= min_ratio and total < peak - min_ratio:
+            found.append((start, end))
+            total, peak, start = 0.0, 0.0, i + 1
+        elif total <= 0 and peak < min_ratio:
+            total, peak, start = 0.0, 0.0, i + 1
+    whole = []
+    for start, end in found:
+        while start < end and token[start] in _SEPARATORS:
+            start += 1
+        while start and token[start - 1] not in _SEPARATORS:
+            start -= 1
+        while end < len(token) and token[end - 1] not in _SEPARATORS and token[end] not in _SEPARATORS[:-1]:
+            end += 1
+        if whole and start <= whole[-1][1]:
+            start = whole.pop()[0]
+        whole.append((start, end))
+    return [(start, end) for start, end in whole if end - start >= LEAST_RANDOM]
+
+
 def find(text: str, ratios: np.ndarray, min_ratio: float = MIN_RATIO) -> list[tuple[int, str, int]]:
     """All spans of a text as (start, kind, end) in code points, by start, then kind."""
     found = []
@@ -167,13 +209,25 @@ def find(text: str, ratios: np.ndarray, min_ratio: float = MIN_RATIO) -> list[tu
         for m in pattern.finditer(text):
             if m.end(group) - m.start(group) >= least:
                 found.append((m.start(), kind, m.end()))
-    known = list(found)
+    known: list[list[int]] = []
+    for start, _, end in sorted(found):
+        if known and start <= known[-1][1]:
+            known[-1][1] = max(known[-1][1], end)
+        else:
+            known.append([start, end])
+    passed = 0
     for m in _TOKEN.finditer(text):
-        if any(start < m.end() and m.start() < end for start, _, end in known):
-            continue
-        codes = np.frombuffer(m.group().encode("ascii"), np.uint8)
-        if ratios[codes[:-1], codes[1:]].sum() >= min_ratio:
-            found.append((m.start(), 3, m.end()))
+        for start, end in random_stretches(m.group(), ratios, min_ratio):
+            start, end = start + m.start(), end + m.start()
+            while passed < len(known) and known[passed][1] <= start:
+                passed += 1
+            # What known spans leave of the stretch is reported.
+            for first, last in takewhile(lambda span: span[0] < end, islice(known, passed, None)):
+                if start < first:
+                    found.append((start, 3, first))
+                start = last
+            if start < end:
+                found.append((start, 3, end))
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
 
 
