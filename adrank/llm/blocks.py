@@ -122,8 +122,10 @@ def components(edges: DataFrame) -> DataFrame:
                 edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
             )
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        nearest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        # Minima are stored before they are joined, so that these joins can split a node with very many edges.
+        nearest = written(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "nearest")
         large = both.where("v > u").join(nearest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        large = written(large, "larger")
+        lowest = written(large.groupBy("u").agg(F.min("v").alias("m")), "lowest")
         small = large.join(lowest, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
         edges = written(small.where("u != v").distinct(), "edges")

@@ -29,6 +29,8 @@ from adrank.llm.blocks import written
 from adrank.session import new_work_dir
 
 BLOCK_LINES = 1000
+# Kinds of storage that archives can be written to and read from.
+SCHEMES = ("file", "s3", "gs", "hdfs", "viewfs", "abfs", "abfss")
 ENTRY = "key string, page_id long, archive string, at long, size long"
 DATE = "2020-01-01T00:00:00Z"
 
@@ -104,6 +106,20 @@ def parsed(member: bytes) -> dict:
     }
 
 
+def storage_uri(path: str) -> str:
+    """The address under which Arrow opens a path that Spark writes to.
+
+    Hadoop's names for S3 become its own. Other kinds of storage than ``SCHEMES`` raise an error.
+    """
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return path
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    if scheme not in SCHEMES:
+        raise ValueError(f"archives cannot be kept under {path}: the folder's address must begin with one of {', '.join(SCHEMES)}")
+    return f"{scheme}:{rest}" if scheme != "file" else "file:///" + rest.lstrip("/")
+
+
 @lru_cache(maxsize=64)
 def _open(path: str):
     system, inner = fs.FileSystem.from_uri(path)
@@ -133,8 +149,7 @@ class _Writer:
 
 
 def _folder(df: DataFrame, name: str) -> str:
-    folder = new_work_dir(df.sparkSession, name)
-    return folder if "://" in folder or folder.startswith("/") and ":" not in folder else re.sub(r"^file:/+", "file:///", folder)
+    return storage_uri(new_work_dir(df.sparkSession, name))
 
 
 def write_archives(pages: DataFrame, id: str = "page_id", url: str = "url", payload: str = "html", min_bytes: int = 0) -> DataFrame:

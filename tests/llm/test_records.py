@@ -42,6 +42,16 @@ def test_conversations_round_trip(spark):
     assert chat.digests(chat.formatted(turns.limit(0))).count() == 0
 
 
+def test_archives_are_kept_where_spark_writes():
+    known = {
+        "s3a://bucket/a b/c": "s3://bucket/a b/c", "s3://bucket/c": "s3://bucket/c", "/shared/c": "/shared/c",
+        "file:/shared/c": "file:///shared/c", "file:///shared/c": "file:///shared/c", "hdfs://host:8020/c": "hdfs://host:8020/c",
+    }
+    assert {path: warc.storage_uri(path) for path in known} == known
+    with pytest.raises(ValueError, match="dbfs:/shared"):
+        warc.storage_uri("dbfs:/shared")
+
+
 def test_archives_round_trip(spark):
     # Made-up pages; 1, 4 and 5 are equal.
     rows = [
