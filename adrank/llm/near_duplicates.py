@@ -24,7 +24,7 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 ORDERS = 24
 PICKED = 3
-CHUNK_ROWS = 256
+CHUNK_ROWS = 512
 MATRIX_COLUMNS = 4096
 
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
