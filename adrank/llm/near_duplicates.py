@@ -4,9 +4,14 @@ A text is the sequence of its runs of five words, each labelled with how often i
 has occurred before. For each of several random orders, the texts' smallest
 labelled runs, kept in text order, form one key: texts share a key when they have
 the same smallest runs in the same order, which follows edit similarity rather
-than mere overlap. Texts sharing a key are compared in full: shared runs are
+than mere overlap. Texts sharing a key are compared in full: their words are
 aligned within a band around the diagonal, and two texts are linked when the
-aligned runs make up 0.8 or more of all runs of both.
+aligned words make up 0.8 or more of all words of both.
+
+Groups of texts that share a key can be very large. A large group is compared in
+chunks first, and then only those of its texts that are still apart from most
+others are compared with all of it, so work grows with the group, not its square,
+as long as most of its texts are alike.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from adrank.llm.blocks import components, dealt, map_blocks, written
+from adrank.llm.blocks import components, map_blocks, written
 from adrank.llm.words import Tokens, mix, ngrams, slices, tokens
 
 RUN_WORDS = 5
@@ -121,17 +126,18 @@ def _overlaps(runs: Tokens) -> np.ndarray:
     return total
 
 
-def _links(ids: np.ndarray, words: Tokens, similarity: float) -> list[tuple[int, int]]:
-    """Links that connect all texts of a block which alignments connect."""
-    bounds, n = words.bounds, len(ids)
+def _links(ids: np.ndarray, parts: np.ndarray, words: Tokens, similarity: float) -> list[tuple[int, int]]:
+    """Links that connect all texts of a block which alignments connect; those of equal ``parts`` are connected already."""
+    bounds = words.bounds
     sizes = np.diff(bounds)
     # No alignment matches more words than two texts share in any order.
     shared = _overlaps(labelled(words))
     share = shared / np.maximum(sizes[:, None] + sizes[None, :] - shared, 1)
-    x, y = np.nonzero(np.triu(share >= similarity - 1e-6, 1))
+    x, y = np.nonzero(np.triu((share >= similarity - 1e-6) & (parts[:, None] != parts[None, :]), 1))
     best = np.argsort(-share[x, y], kind="stable")
     pairs = zip(x[best].tolist(), y[best].tolist())
-    root = list(range(n))
+    _, first_of, part = np.unique(parts, return_index=True, return_inverse=True)
+    root = first_of[part].tolist()
 
     def find(k):
         while root[k] != k:
@@ -150,6 +156,57 @@ def _links(ids: np.ndarray, words: Tokens, similarity: float) -> list[tuple[int,
     return found
 
 
+def _chunked(members: DataFrame) -> DataFrame:
+    """Deal every group into blocks of about ``CHUNK_ROWS`` texts; its lowest id goes to each of them.
+
+    Chunks differ from group to group, so texts that share several keys meet others each time.
+    """
+    chunks = F.ceil(F.col("size") / F.lit(CHUNK_ROWS)).cast("int")
+    own = F.array(F.pmod(F.xxhash64("id", "group"), chunks).cast("int"))
+    blocks = F.when(F.col("id") == F.col("lowest"), F.sequence(F.lit(0), chunks - 1)).otherwise(own)
+    return members.select("group", "id", F.col("id").alias("part"), F.explode(blocks).alias("left")).withColumn(
+        "right", F.col("left")
+    )
+
+
+def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Blocks that compare the texts outside a large group's main part with all texts of the group.
+
+    A part is what ``links`` connect, and the main part of a group holds most of its
+    texts. Two texts of the main part need no comparison, so they get no common block
+    of their own, and a group of one part gets none at all.
+    """
+    known = components(links).select(F.col("node").alias("id"), "component")
+    placed = written(
+        members.where(F.col("size") > CHUNK_ROWS)
+        .join(known, "id", "left")
+        .select("group", "id", F.coalesce("component", "id").alias("part")),
+        "parts",
+    )
+    mains = written(
+        placed.groupBy("group", "part")
+        .agg(F.count("*").alias("n"))
+        .groupBy("group")
+        .agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("total"))
+        .where("total > main.n")
+        .select(
+            "group",
+            F.col("main.part").alias("main"),
+            F.ceil((F.col("total") - F.col("main.n")) / F.lit(CHUNK_ROWS)).cast("int").alias("others"),
+            F.ceil(F.col("main.n") / F.lit(CHUNK_ROWS)).cast("int").alias("mains"),
+        ),
+        "main-parts",
+    )
+    apart, spread = F.col("part") != F.col("main"), F.xxhash64("id")
+    return (
+        placed.join(mains, "group")
+        .withColumn("chunk", F.when(apart, F.pmod(spread, "others")).otherwise(F.col("others") + F.pmod(spread, "mains")))
+        .withColumn("last", F.when(apart, F.col("others") + F.col("mains")).otherwise(F.col("others")) - 1)
+        .select("group", "id", "part", F.col("chunk").cast("int").alias("chunk"), F.explode(F.expr("sequence(0, last)")).alias("with"))
+        .select("group", "id", "part", F.least("chunk", "with").alias("left"), F.greatest("chunk", "with").alias("right"))
+    )
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     id: str = "doc_id",
@@ -200,20 +257,25 @@ def near_duplicate_classes(
         .where("size > 1")
         .groupBy("size", "members", "lowest")
         .agg(F.min("group").alias("group"))
-        .select("group", "size")
     )
-    blocks = dealt(places.join(groups, "group"), CHUNK_ROWS)
-    rows = blocks.join(texts.select(F.col("doc_id").alias("id"), "text"), "id")
+    members = places.join(groups, "group")
 
     def compare(block: pa.Table) -> list[dict[str, np.ndarray]]:
         ids, chosen = np.unique(block.column("id").to_numpy(), return_index=True)
         if len(ids) < 2:
             return []
         words = tokens(block.column("text").take(pa.array(chosen)).combine_chunks())
-        found = np.array(_links(ids, words, similarity), np.int64).reshape(-1, 2)
+        parts = block.column("part").to_numpy()[chosen]
+        found = np.array(_links(ids, parts, words, similarity), np.int64).reshape(-1, 2)
         return [{"a": found[:, 0], "b": found[:, 1]}]
 
-    links = written(map_blocks(rows, compare, "a long, b long"), "links")
+    def compared(blocks: DataFrame) -> DataFrame:
+        rows = blocks.join(texts.select(F.col("doc_id").alias("id"), "text"), "id")
+        return written(map_blocks(rows, compare, "a long, b long"), "links")
+
+    links = compared(_chunked(members))
+    if not groups.where(F.col("size") > CHUNK_ROWS).isEmpty():
+        links = links.union(compared(_still_apart(members, links)))
     # A repeated id ties the exact-copy groups of its texts together.
     copies = known.join(firsts.select("digest", "first"), "digest").select("doc_id", "first")
     joined = components(links.union(copies.where("doc_id != first")))
