@@ -169,17 +169,16 @@ def _chunked(members: DataFrame) -> DataFrame:
     )
 
 
-def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+def _still_apart(members: DataFrame, known: DataFrame) -> DataFrame:
     """Blocks that compare the texts outside a large group's main part with all texts of the group.
 
-    A part is what ``links`` connect, and the main part of a group holds most of its
+    A part is a component of ``known``, and the main part of a group holds most of its
     texts. Two texts of the main part need no comparison, so they get no common block
     of their own, and a group of one part gets none at all.
     """
-    known = components(links).select(F.col("node").alias("id"), "component")
     placed = written(
         members.where(F.col("size") > CHUNK_ROWS)
-        .join(known, "id", "left")
+        .join(known.withColumnRenamed("node", "id"), "id", "left")
         .select("group", "id", F.coalesce("component", "id").alias("part")),
         "parts",
     )
@@ -258,7 +257,7 @@ def near_duplicate_classes(
         .groupBy("size", "members", "lowest")
         .agg(F.min("group").alias("group"))
     )
-    members = places.join(groups, "group")
+    members = written(places.join(groups, "group"), "members")
 
     def compare(block: pa.Table) -> list[dict[str, np.ndarray]]:
         ids, chosen = np.unique(block.column("id").to_numpy(), return_index=True)
@@ -274,8 +273,9 @@ def near_duplicate_classes(
         return written(map_blocks(rows, compare, "a long, b long"), "links")
 
     links = compared(_chunked(members))
-    if not groups.where(F.col("size") > CHUNK_ROWS).isEmpty():
-        links = links.union(compared(_still_apart(members, links)))
+    if not members.where(F.col("size") > CHUNK_ROWS).isEmpty():
+        known_parts = components(links)
+        links = known_parts.union(compared(_still_apart(members, known_parts)))
     # A repeated id ties the exact-copy groups of its texts together.
     copies = known.join(firsts.select("digest", "first"), "digest").select("doc_id", "first")
     joined = components(links.union(copies.where("doc_id != first")))
