@@ -44,10 +44,10 @@ def read_daily_sketches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DAILY_SKETCHES).parquet(path).select("advertiser_id", "date", "products")
 
 
-def _joined(spans: list[tuple[DataFrame, int]]) -> DataFrame:
-    """Merge sketches whose date is moved forward by a number of days."""
-    moved = [sketches.withColumn("date", F.date_add("date", days)) for sketches, days in spans]
-    return reduce(DataFrame.unionByName, moved).groupBy("advertiser_id", "date").agg(
+def _joined(sketches: DataFrame, days: int) -> DataFrame:
+    """Merge each advertiser's sketches with its own of ``days`` days before."""
+    dates = F.explode(F.array("date", F.date_add("date", days))).alias("date")
+    return sketches.select("advertiser_id", dates, "products").groupBy("advertiser_id", "date").agg(
         F.hll_union_agg("products").alias("products")
     )
 
@@ -59,18 +59,19 @@ def distinct_products_by_window(sketches: DataFrame, start, end, lookbacks: list
     ``start`` to ``end``; advertisers without a view in it have no row. Merging twice
     changes nothing in a sketch, so a window is the union of two spans whose length is a
     power of two, and each span that of two spans half as long. A window of 31 days
-    thus takes a few merges instead of 31 copies of each day.
+    thus takes a few merges instead of 31 copies of each day. An advertiser's summaries, one
+    per day, are brought together once; all merges then happen where they are.
     """
     first, last = date_value(start), date_value(end)
     earliest = F.date_sub(F.lit(first), max(lookbacks))
-    spans = [sketches.where(F.col("date").between(earliest, F.lit(last)))]
+    spans = [sketches.where(F.col("date").between(earliest, F.lit(last))).repartition("advertiser_id")]
     while 2 ** len(spans) <= max(lookbacks) + 1:
-        spans.append(_joined([(spans[-1], 0), (spans[-1], 2 ** (len(spans) - 1))]))
+        spans.append(_joined(spans[-1], 2 ** (len(spans) - 1)))
     windows = []
     for lookback in lookbacks:
         level = (lookback + 1).bit_length() - 1
         rest = lookback + 1 - 2**level
-        found = _joined([(spans[level], 0), (spans[level], rest)]) if rest else spans[level]
+        found = _joined(spans[level], rest) if rest else spans[level]
         windows.append(found.where(F.col("date").between(F.lit(first), F.lit(last))).withColumn("lookback", F.lit(lookback)))
     return reduce(DataFrame.unionByName, windows).select(
         "date", "lookback", "advertiser_id", F.hll_sketch_estimate("products").cast("double").alias("distinct_products")

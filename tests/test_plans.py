@@ -108,3 +108,9 @@ def test_click_features_grow_with_the_catalog(products, slots):
 def test_backtest_reads_stored_counts_instead_of_the_logs(spark, sf, capsys):
     plan = _plan(jobs.lookback_backtest_job(spark, sf), capsys)
     assert "product_views.parquet" not in plan and "ads_views.parquet" not in plan
+
+
+def test_windows_of_sketches_shuffle_each_summary_once(spark, sf, capsys):
+    plan = _plan(jobs.stored_daily_sketches_job(spark, sf), capsys)
+    # One exchange for each of the three lookbacks; they are alike, so only one runs.
+    assert plan.count("- Exchange (") == 3
