@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from adrank import jobs
-from adrank.plans import propensity
+from adrank.plans import pipeline, propensity
 
 
 def _plan(df, capsys) -> str:
@@ -114,3 +114,9 @@ def test_windows_of_sketches_shuffle_each_summary_once(spark, sf, capsys):
     plan = _plan(jobs.stored_daily_sketches_job(spark, sf), capsys)
     # One exchange for each of the three lookbacks; they are alike, so only one runs.
     assert plan.count("- Exchange (") == 3
+
+
+def test_window_tasks_grow_with_the_daily_rows(spark):
+    daily = spark.createDataFrame([("a", "p", 1)], "advertiser_id string, product_id string, views long")
+    assert pipeline.by_product(daily, 10).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert pipeline.by_product(daily, 50 * pipeline.DAILY_ROWS_PER_TASK + 1).rdd.getNumPartitions() == 51
