@@ -23,29 +23,37 @@ from adrank.functions.columns import date_value
 from adrank.operators.ranking import top_k_within
 
 
+# Rows of a stored table that one task sorts and writes.
+ROWS_PER_WRITER = 500_000
+
+
 def read_published(spark: SparkSession, path: str, schema=schemas.RECOMMENDATIONS) -> DataFrame:
     """Read a date-partitioned table; a null date comes back from its default partition."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_partitioned(df: DataFrame, path: str, partition: str = "date", mode: str = "overwrite"):
+def write_partitioned(
+    df: DataFrame, path: str, partition: str = "date", mode: str = "overwrite", rows: int | None = None
+):
     """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds.
 
-    The rebalance hint lets adaptive execution split a heavy date over
-    several tasks and merge light ones, so file sizes stay even.
+    Every task sorts its rows to write them. With ``rows``, the row count of a stored
+    ``df``, each gets a range of a bounded length. Otherwise the rebalance hint lets
+    adaptive execution split a heavy date over several tasks and merge light ones,
+    so file sizes stay even.
     """
-    (
-        df.hint("rebalance", partition)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    if rows is None:
+        spread = df.hint("rebalance", partition)
+    else:
+        busy = min(df.sparkSession.sparkContext.defaultParallelism, rows // 50_000)
+        others = [c for c in df.columns if c != partition]
+        spread = df.repartitionByRange(max(1, busy, -(-rows // ROWS_PER_WRITER)), partition, *others)
+    spread.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
 
 def import_published(df: DataFrame, path: str) -> None:
     """Lay an existing recommendations table out as the date-partitioned published table."""
-    write_partitioned(df.select(*schemas.RECOMMENDATIONS.fieldNames()), path)
+    write_partitioned(df.select(*schemas.RECOMMENDATIONS.fieldNames()), path, rows=df.count())
 
 
 def replace_dates(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -109,7 +117,8 @@ def publish_by_date(
     if quarantine is not None:
         staged.where(F.col("date").isNull()).write.mode("overwrite").parquet(quarantine)
 
-    write_partitioned(staged.where(F.col("date").isNotNull()), target)
+    dated_rows = sum(r["count"] for r in summary) - refused_rows
+    write_partitioned(staged.where(F.col("date").isNotNull()), target, rows=dated_rows)
     missing = sorted({date_value(d) for d in replace_dates} - set(present))
     empty = staged.limit(0).drop("date")
     for day in missing:
@@ -117,7 +126,7 @@ def publish_by_date(
     return PublishReport(
         dates=sorted(set(present) | set(missing)),
         refused_rows=refused_rows,
-        added_rows=sum(r["count"] for r in summary) - refused_rows,
+        added_rows=dated_rows,
     )
 
 

@@ -120,3 +120,12 @@ def test_window_tasks_grow_with_the_daily_rows(spark):
     daily = spark.createDataFrame([("a", "p", 1)], "advertiser_id string, product_id string, views long")
     assert pipeline.by_product(daily, 10).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert pipeline.by_product(daily, 50 * pipeline.DAILY_ROWS_PER_TASK + 1).rdd.getNumPartitions() == 51
+
+
+def test_logs_are_gathered_by_product_before_they_are_counted(edge_tables, capsys):
+    views, ads, active = edge_tables
+    plan = _plan(pipeline.backfill_snapshots(views, ads, active, "2023-05-30", "2023-05-31"), capsys)
+    # One shuffle by product for each log, and none by product and day.
+    assert plan.count("REPARTITION_BY_NUM") == 2 and ", date#" not in "".join(
+        line for line in plan.splitlines() if "hashpartitioning(advertiser_id" in line
+    )

@@ -221,3 +221,11 @@ def test_catch_up_resumes_after_a_stop_between_two_dates(spark, edge_tables, rec
     catch_up("stopped")
     whole = publish.read_published(spark, f"{scratch}/whole")
     assert_rows(publish.read_published(spark, f"{scratch}/stopped"), whole.collect())
+
+
+def test_a_long_date_is_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(publish, "ROWS_PER_WRITER", 10)
+    rows = [(day("2023-05-31"), f"a{i}", "p", 1, "top_ctr") for i in range(60)]
+    publish.import_published(spark.createDataFrame(rows, schemas.RECOMMENDATIONS), f"{scratch}/long")
+    stored = publish.read_published(spark, f"{scratch}/long")
+    assert stored.count() == 60 and len(stored.inputFiles()) >= 5
