@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from adrank.llm.blocks import components, map_blocks, written
+from adrank.llm.blocks import BLOCK, components, map_blocks, written
 from adrank.llm.words import Tokens, mix, ngrams, slices, tokens
 
 RUN_WORDS = 5
@@ -164,7 +164,7 @@ def _chunked(members: DataFrame) -> DataFrame:
     chunks = F.ceil(F.col("size") / F.lit(CHUNK_ROWS)).cast("int")
     own = F.array(F.pmod(F.xxhash64("id", "group"), chunks).cast("int"))
     blocks = F.when(F.col("id") == F.col("lowest"), F.sequence(F.lit(0), chunks - 1)).otherwise(own)
-    return members.select("group", "id", F.col("id").alias("part"), F.explode(blocks).alias("left")).withColumn(
+    return members.select("group", "id", "size", F.col("id").alias("part"), F.explode(blocks).alias("left")).withColumn(
         "right", F.col("left")
     )
 
@@ -268,14 +268,19 @@ def near_duplicate_classes(
         found = np.array(_links(ids, parts, words, similarity), np.int64).reshape(-1, 2)
         return [{"a": found[:, 0], "b": found[:, 1]}]
 
-    def compared(blocks: DataFrame) -> DataFrame:
-        rows = blocks.join(texts.select(F.col("doc_id").alias("id"), "text"), "id")
+    def compared(rows: DataFrame) -> DataFrame:
         return written(map_blocks(rows, compare, "a long, b long"), "links")
 
-    links = compared(_chunked(members))
-    if not members.where(F.col("size") > CHUNK_ROWS).isEmpty():
+    # All texts are shuffled once. Those that share a key are stored with their blocks, for both comparisons.
+    blocks = _chunked(members).groupBy("id").agg(
+        F.max("size").alias("largest"), F.collect_list(F.struct(*BLOCK, "part")).alias("blocks")
+    )
+    grouped = written(texts.select(F.col("doc_id").alias("id"), "text").join(blocks, "id"), "grouped-texts")
+    links = compared(grouped.select("id", "text", F.inline("blocks")))
+    large = grouped.where(F.col("largest") > CHUNK_ROWS).select("id", "text")
+    if not large.isEmpty():
         known_parts = components(links)
-        links = known_parts.union(compared(_still_apart(members, known_parts)))
+        links = known_parts.union(compared(_still_apart(members, known_parts).join(large, "id")))
     # A repeated id ties the exact-copy groups of its texts together.
     copies = known.join(firsts.select("digest", "first"), "digest").select("doc_id", "first")
     joined = components(links.union(copies.where("doc_id != first")))
